@@ -130,6 +130,11 @@ def verify(df: DataFrame, *checks: Check) -> DataFrame:
     allm = reports[0]
     for r in reports[1:]:
         allm = allm.unionByName(r)
+    return report(allm)
+
+
+def report(allm: DataFrame) -> DataFrame:
+    """The constraint report from metric rows (check, check_level, constraint, metric_value, passed)."""
     # A check has a handful of rows; the window groups them by check.
     every = F.min(F.col("passed").cast("int")).over(Window.partitionBy("check"))
     message = F.when(
