@@ -39,8 +39,16 @@ def declared_key(spark: SparkSession, name: str) -> list[str]:
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
-    """Remove every row of a table and keep its definition."""
-    spark.sql(f"TRUNCATE TABLE {_quote(name)}")
+    """Remove every row of a table and keep its definition.
+
+    Spark truncates managed tables only; a table over an external location is
+    emptied by overwriting it with no rows, which keeps its schema and properties.
+    """
+    if spark.catalog.getTable(name).tableType == "EXTERNAL":
+        empty = spark.createDataFrame([], spark.table(name).schema)
+        empty.write.insertInto(name, overwrite=True)
+    else:
+        spark.sql(f"TRUNCATE TABLE {_quote(name)}")
 
 
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:

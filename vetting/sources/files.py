@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 
 from vetting.operators.projection import empty_to_null
 
-# CSV options shared by the reader and the writer: RFC 4180 quoting and
-# timestamps with microseconds, so a written file reads back to the same values.
+# CSV options shared by the reader and the writer: RFC 4180 quoting, blanks
+# kept (Spark's writer trims them by default), and timestamps with
+# microseconds, so a written file reads back to the same values.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
