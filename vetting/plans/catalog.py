@@ -52,6 +52,15 @@ def load_checked_table(spark: SparkSession, name: str, rows: DataFrame, key: lis
 
 
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load employee into a new table hr.employee_loaded with declared key empno and check the key."""
+    """Load employee into a new table hr.employee_loaded with declared key empno and check the key.
+
+    The one-row outcome is computed while the table exists; the job then
+    drops the catalog entry it created (its files stay in the run folder),
+    so the hr namespace again lists only the warehouse's own tables.
+    """
+    name = "hr.employee_loaded"
     rows = read_table(spark, data_dir, "employee")
-    return load_checked_table(spark, "hr.employee_loaded", rows, ["empno"], location=work_dir(spark, "employee_loaded"))
+    outcome = load_checked_table(spark, name, rows, ["empno"], location=work_dir(spark, "employee_loaded"))
+    result = outcome.collect()
+    tables.drop_created_table(spark, name)
+    return spark.createDataFrame(result, outcome.schema)

@@ -38,6 +38,11 @@ def declared_key(spark: SparkSession, name: str) -> list[str]:
     return [k for k in value.split(",") if k]
 
 
+def drop_created_table(spark: SparkSession, name: str) -> None:
+    """Remove the catalog entry of a table this job created over its own location; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove every row of a table and keep its definition.
 
