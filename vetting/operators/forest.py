@@ -227,15 +227,16 @@ class IsolationForest:
         hashed = base.withColumn("_h", F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *key_cols), 11))
         pool_size = min(rows, self.n_trees * m)
         if pool_size >= rows:
-            return hashed
-        # Keep about four times the pool by a hash threshold, then take the exact smallest.
+            return hashed.checkpoint(eager=True)
+        # Keep about four times the pool by a hash threshold in one pass over the data, freeze that
+        # bounded set, and take the exact smallest hashes from it.
         fraction = min(1.0, 4.0 * pool_size / rows + 1e-9)
         while True:
-            kept = hashed.filter(F.col("_h") < F.lit(int(fraction * float(1 << 53))))
+            kept = hashed.filter(F.col("_h") < F.lit(int(fraction * float(1 << 53)))).checkpoint(eager=True)
             if fraction >= 1.0 or kept.count() >= pool_size:
                 break
             fraction = min(1.0, fraction * 4.0)
-        return kept.orderBy(F.col("_h"), *key_cols).limit(pool_size)
+        return kept.orderBy(F.col("_h"), *key_cols).limit(pool_size).checkpoint(eager=True)
 
     def grow(self, df: DataFrame, rows: int | None = None) -> IsolationForestModel:
         """Grow the trees; the returned model has no offset yet."""
@@ -249,8 +250,10 @@ class IsolationForest:
         d = len(self.features)
         # The pool is bounded (trees * m rows), so giving every pool row one draw per tree stays bounded.
         draws = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree_id"))
-        draws = draws.withColumn("_g", F.xxhash64(F.lit(self.seed), F.col("tree_id"), F.col("_h")))
-        ranked = draws.withColumn("_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_g", "_h")))
+        draws = draws.withColumn(
+            "_g", F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.col("tree_id"), F.col("_h")), 11))
+        candidates = self._candidates(draws, min(rows, self.n_trees * m), m)
+        ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_g", "_h")))
         sample = ranked.filter(F.col("_r") <= m).select("tree_id", "_g", *[f"_f{i}" for i in range(d)])
         seed = self.seed
 
@@ -270,6 +273,22 @@ class IsolationForest:
                                     contamination=self.contamination, seed=self.seed,
                                     feature_names=list(self.feature_names or self.features))
 
+    def _candidates(self, draws: DataFrame, pool_size: int, m: int) -> DataFrame:
+        """Draws that can be among a tree's ``m`` smallest: those under a hash threshold.
+
+        About ``3m + 64`` draws per tree pass; a per-tree count (one row per
+        tree) confirms every tree kept at least ``m``, else all draws are
+        ranked, so the samples are exact either way.
+        """
+        fraction = (3.0 * m + 64.0) / pool_size
+        if fraction >= 1.0:
+            return draws
+        kept = draws.filter(F.col("_g") < F.lit(int(fraction * float(1 << 53))))
+        counts = [r["count"] for r in kept.groupBy("tree_id").count().collect()]
+        if len(counts) < self.n_trees or min(counts) < m:
+            return draws
+        return kept
+
     def offset_of(self, raw: DataFrame, rows: int) -> float:
         """The ``contamination`` quantile of training raw scores, exact or approximate."""
         if self.exact_offset:

@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 from vetting.functions.columns import qcol
 from vetting.functions.types import align_pair
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 N_A = "_n_a"
 N_B = "_n_b"
 SLOT_INDEX = "_col"
@@ -120,16 +124,17 @@ def set_summary(pair: AlignedPair) -> DataFrame:
     types, slot_of = _value_slots(pair)
     slot_names = [f"_v{i}" for i in range(len(types))]
 
-    def entry(index: int, column: str | None) -> Column:
-        fields = [F.lit(index).alias(SLOT_INDEX)]
+    def entry(index: int, column: str | None) -> str:
+        fields = [f"'{SLOT_INDEX}', {index}"]
         for i, (name, dtype) in enumerate(zip(slot_names, types)):
             if column is not None and slot_of[column] == i:
-                fields.append(qcol(column).alias(name))
+                fields.append(f"'{name}', {_quoted(column)}")
             else:
-                fields.append(F.lit(None).cast(dtype).alias(name))
-        return F.struct(*fields)
+                fields.append(f"'{name}', CAST(NULL AS {dtype.simpleString()})")
+        return "named_struct(" + ", ".join(fields) + ")"
 
-    entries = F.array(entry(-1, None), *[entry(i, c) for i, c in enumerate(pair.columns)])
+    # One SQL expression, parsed once, instead of hundreds of Column calls for wide tables.
+    entries = F.expr("array(" + ", ".join([entry(-1, None)] + [entry(i, c) for i, c in enumerate(pair.columns)]) + ")")
     in_a = (F.col(N_A) > 0).alias("_in_a")
     in_b = (F.col(N_B) > 0).alias("_in_b")
     exploded = t.select(F.explode(entries).alias("_e"), in_a, in_b).select("_e.*", "_in_a", "_in_b")

@@ -28,14 +28,24 @@ class Warehouse:
     """Named tables, looked up by (schema, table) without regard to case or surrounding blanks."""
 
     def __init__(self, tables: Mapping[tuple[str, str], DataFrame],
-                 paths: Mapping[tuple[str, str], str] | None = None):
+                 paths: Mapping[tuple[str, str], str] | None = None, spark: SparkSession | None = None):
         self._tables = {(s.strip().lower(), t.strip().lower()): df for (s, t), df in tables.items()}
         self._paths = {(s.strip().lower(), t.strip().lower()): p for (s, t), p in (paths or {}).items()}
+        self._spark = spark
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, layout: Mapping[str, list[str]] = HR_LAYOUT) -> Warehouse:
+        """Tables of ``<folder>/<table>.parquet``, each read only when a check first asks for it."""
         paths = {(ns, t): f"{folder.rstrip('/')}/{t}.parquet" for ns, names in layout.items() for t in names}
-        return cls({k: spark.read.parquet(p) for k, p in paths.items()}, paths)
+        return cls({}, paths, spark)
+
+    def _get(self, key: tuple[str, str]) -> DataFrame:
+        if key not in self._tables:
+            self._tables[key] = self._spark.read.parquet(self._paths[key])
+        return self._tables[key]
+
+    def _keys(self) -> list[tuple[str, str]]:
+        return list(dict.fromkeys(list(self._tables) + list(self._paths)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespaces: list[str]) -> Warehouse:
@@ -46,7 +56,7 @@ class Warehouse:
         return cls(tables)
 
     def names(self) -> list[tuple[str, str]]:
-        return list(self._tables)
+        return self._keys()
 
     def table(self, schema: str | None, table: str) -> DataFrame:
         """The table named ``schema.table``; a missing schema matches a table name that is unique."""
@@ -55,11 +65,11 @@ class Warehouse:
         t = table.strip().lower()
         if schema is not None and str(schema).strip():
             key = (schema.strip().lower(), t)
-            if key in self._tables:
-                return self._tables[key]
-        matches = [k for k in self._tables if k[1] == t]
+            if key in self._keys():
+                return self._get(key)
+        matches = [k for k in self._keys() if k[1] == t]
         if len(matches) == 1:
-            return self._tables[matches[0]]
+            return self._get(matches[0])
         where = f"{schema}.{table}" if schema else table
         if not matches:
             raise KeyError(f"no table {where!r} in the warehouse")
