@@ -146,3 +146,19 @@ def export_crosstabs(pages: DataFrame, folder: str) -> DataFrame:
     lines = crosstab_lines(latest_pages(pages), keep_empty=True).checkpoint(eager=True)
     write_sheet_files(lines, folder).agg(F.sum("lines")).collect()
     return lines.filter(F.col("line_no").isNotNull())
+
+
+def daily_load_summary(records: DataFrame) -> DataFrame:
+    """Per (run_day, url) of page-load records: captures, finished captures, mean and max total load time.
+
+    A finished capture has a positive total load time; unfinished loads
+    (load event never reached) are counted but left out of the averages.
+    Re-delivered captures count each time they were recorded.
+    """
+    finished = F.col("total_load_time") > 0
+    return records.groupBy("run_day", "url").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count_if(finished).alias("finished_captures"),
+        F.avg(F.when(finished, F.col("total_load_time"))).alias("mean_total_load_ms"),
+        F.max(F.when(finished, F.col("total_load_time"))).alias("max_total_load_ms"),
+    )

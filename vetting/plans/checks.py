@@ -126,6 +126,28 @@ def union_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# Relations of the HR warehouse: (child table, child key, parent table, parent key).
+HR_RELATIONS = [
+    ("employee", "deptno", "department", "deptno"),
+    ("employee", "manager_id", "employee", "empno"),
+    ("department", "manager_id", "employee", "empno"),
+    ("bonus", "empno", "employee", "empno"),
+]
+
+
+def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child keys of the HR warehouse without a parent row, one row per relation."""
+    from vetting.operators.integrity import integrity_check
+
+    wh = Warehouse.from_folder(spark, data_dir)
+    parts = [integrity_check(wh.table(None, c), f"hr.{c}", ck, wh.table(None, p), f"hr.{p}", pk)
+             for c, ck, p, pk in HR_RELATIONS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def report_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three sections of an employee validation report."""
     wh = Warehouse.from_folder(spark, data_dir)

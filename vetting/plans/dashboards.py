@@ -45,3 +45,8 @@ def extract_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's latest crosstab written as CSV files in a fresh export folder; returns the lines."""
     return db.export_crosstabs(read_table(spark, data_dir, "crosstab_pages"), work_dir(spark, "crosstabs"))
+
+
+def page_load_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load-time trend per day and dashboard url, from the page-load records of every capture."""
+    return db.daily_load_summary(db.history_records(read_table(spark, data_dir, "page_loads")))
