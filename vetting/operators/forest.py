@@ -304,13 +304,14 @@ class IsolationForest:
 
 
 def fit_and_score(df: DataFrame, forest: IsolationForest) -> tuple[IsolationForestModel, DataFrame]:
-    """Fit on ``df`` and score the same rows; the scored rows are computed once and checkpointed.
-
-    Returns the model and every input column plus ``mean_path_length``,
-    ``raw_score``, ``anomaly_score`` and ``anomaly``.
+    """Fit on ``df`` and score the same rows.
+
+    Only the training scores (one double per row) are checkpointed, for the
+    quantile passes that find the offset; the returned rows are scored again
+    when consumed.  Re-scoring is vectorised CPU work, far cheaper at scale
+    than writing every input column a second time.  Returns the model and
+    every input column plus ``mean_path_length``, ``raw_score``,
+    ``anomaly_score`` and ``anomaly``.
     """
-    rows = df.count()
-    model = forest.grow(df, rows)
-    raw = model.raw_scores(df).checkpoint(eager=True)
-    model.offset = forest.offset_of(raw, rows)
-    return model, model.label(raw)
+    model = forest.fit(df)
+    return model, model.label(model.raw_scores(df))

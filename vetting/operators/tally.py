@@ -28,6 +28,10 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 N_A = "_n_a"
 N_B = "_n_b"
 SLOT_INDEX = "_col"
@@ -135,34 +139,25 @@ def set_summary(pair: AlignedPair) -> DataFrame:
 
     # One SQL expression, parsed once, instead of hundreds of Column calls for wide tables.
     entries = F.expr("array(" + ", ".join([entry(-1, None)] + [entry(i, c) for i, c in enumerate(pair.columns)]) + ")")
-    in_a = (F.col(N_A) > 0).alias("_in_a")
-    in_b = (F.col(N_B) > 0).alias("_in_b")
-    exploded = t.select(F.explode(entries).alias("_e"), in_a, in_b).select("_e.*", "_in_a", "_in_b")
-    ia, ib = F.col("_in_a"), F.col("_in_b")
+    exploded = t.select(F.explode(entries).alias("_e"), (F.col(N_A) > 0).alias("_in_a"),
+                        (F.col(N_B) > 0).alias("_in_b")).select("_e.*", "_in_a", "_in_b")
     per_value = exploded.groupBy(SLOT_INDEX, *slot_names).agg(
-        F.max(ia).alias("_any_a"),
-        F.max(ib).alias("_any_b"),
-        F.count_if(ia & ~ib).alias("_only_a"),
-        F.count_if(ib & ~ia).alias("_only_b"),
-        F.count_if(ia).alias("_dist_a"),
-        F.count_if(ib).alias("_dist_b"),
+        F.expr("max(_in_a)").alias("_any_a"),
+        F.expr("max(_in_b)").alias("_any_b"),
+        F.expr("count_if(_in_a AND NOT _in_b)").alias("_only_a"),
+        F.expr("count_if(_in_b AND NOT _in_a)").alias("_only_b"),
+        F.expr("count_if(_in_a)").alias("_dist_a"),
+        F.expr("count_if(_in_b)").alias("_dist_b"),
     )
-    row_level = F.col(SLOT_INDEX) == -1
-
-    def row_sum(c: str) -> Column:
-        return F.coalesce(F.sum(F.when(row_level, F.col(c))), F.lit(0)).cast("long")
-
-    differs = (F.col(SLOT_INDEX) >= 0) & (F.col("_any_a") != F.col("_any_b"))
-    summary = per_value.agg(
-        row_sum("_only_a").alias("a_minus_b"),
-        row_sum("_only_b").alias("b_minus_a"),
-        row_sum("_dist_a").alias("distinct_a"),
-        row_sum("_dist_b").alias("distinct_b"),
-        F.array_sort(F.collect_set(F.when(differs, F.col(SLOT_INDEX)))).alias("_diff_idx"),
+    names = "array(" + ", ".join(_sql_string(c) for c in pair.columns) + ")" if pair.columns else "array()"
+    row_level = f"{SLOT_INDEX} = -1"
+    return per_value.selectExpr(
+        *[f"CAST(coalesce(sum(CASE WHEN {row_level} THEN {c} END), 0) AS BIGINT) AS {out}"
+          for c, out in (("_only_a", "a_minus_b"), ("_only_b", "b_minus_a"),
+                         ("_dist_a", "distinct_a"), ("_dist_b", "distinct_b"))],
+        f"array_join(transform(array_sort(collect_set(CASE WHEN {SLOT_INDEX} >= 0 AND _any_a <> _any_b "
+        f"THEN {SLOT_INDEX} END)), i -> element_at({names}, i + 1)), ', ') AS diff_columns",
     )
-    names = F.array(*[F.lit(c) for c in pair.columns]) if pair.columns else F.array().cast("array<string>")
-    diff = F.array_join(F.transform(F.col("_diff_idx"), lambda i: F.element_at(names, i + 1)), ", ")
-    return summary.select("a_minus_b", "b_minus_a", "distinct_a", "distinct_b", diff.alias("diff_columns"))
 
 
 def key_and_row_summary(pair: AlignedPair, keys: list[str]) -> DataFrame:

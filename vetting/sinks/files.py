@@ -23,19 +23,26 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_report(sections: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> DataFrame:
     """Write each named result section as its own dataset under ``folder``, replacing earlier ones.
 
+    The sections are independent jobs, so they are submitted together from
+    threads and share the cluster instead of running one after another.
     Returns one row per section with the number of rows written, counted from
     what was written rather than by re-running the checks.
     """
-    spark: SparkSession | None = None
-    counts = []
-    for name, df in sections.items():
-        spark = df.sparkSession
-        target = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").format(file_format).save(target)
-        counts.append(spark.read.format(file_format).load(target).agg(
-            F.lit(name).alias("section"), F.count(F.lit(1)).alias("rows")))
-    if spark is None:
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not sections:
         raise ValueError("no sections to write")
+    base = folder.rstrip("/")
+
+    def write(item):
+        name, df = item
+        df.write.mode("overwrite").format(file_format).save(f"{base}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(sections)) as pool:
+        list(pool.map(write, sections.items()))
+    spark: SparkSession = next(iter(sections.values())).sparkSession
+    counts = [spark.read.format(file_format).load(f"{base}/{name}").agg(
+        F.lit(name).alias("section"), F.count(F.lit(1)).alias("rows")) for name in sections]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
