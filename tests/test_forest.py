@@ -80,3 +80,20 @@ def test_exact_quantile_matches_numpy_even_when_bracketing(spark, q):
     values = np.concatenate([rng.normal(size=4000), np.full(500, 0.25)])
     df = spark.createDataFrame(pd.DataFrame({"v": values}))
     assert exact_quantile(df, "v", q, accuracy=100, gather_limit=300) == pytest.approx(np.percentile(values, q * 100), abs=0)
+
+
+def test_ml_estimator_in_a_pipeline_and_its_persistence(spark, planted, scratch):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from vetting.operators.forest_ml import IsolationForestDetector, IsolationForestDetectorModel
+
+    detector = IsolationForestDetector(inputCols=["a", "b"], keyCols=["id"], numTrees=10, sampleSize=32, seed=5)
+    model = detector.fit(planted)
+    scored = model.transform(planted).select("id", "anomaly_score", "anomaly").orderBy("id").collect()
+    model.write().save(f"{scratch}/model")
+    again = IsolationForestDetectorModel.load(f"{scratch}/model")
+    assert again.transform(planted).select("id", "anomaly_score", "anomaly").orderBy("id").collect() == scored
+    assert again.offset == model.offset
+    pipe = Pipeline(stages=[detector]).fit(planted)
+    assert isinstance(pipe, PipelineModel)
+    assert pipe.transform(planted).filter("anomaly = -1").count() == sum(1 for r in scored if r.anomaly == -1)

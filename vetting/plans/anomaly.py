@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from vetting.operators import features as ft
 from vetting.operators import projection as proj
-from vetting.operators.forest import IsolationForest, IsolationForestModel, fit_and_score
+from vetting.operators.forest import IsolationForest, fit_and_score
+from vetting.operators.forest_ml import IsolationForestDetector, IsolationForestDetectorModel
 from vetting.plans.accounts import ACCOUNT_FEATURES, ACCOUNT_KEY, AS_OF, NUMERIC, accounts
 from vetting.session import work_dir
 from vetting.sinks.files import write_csv
@@ -85,12 +86,13 @@ def train_account_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forest_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save to a new folder, load back and score every account with the loaded model."""
+    """Fit, save to a new folder with ML persistence, load back and score every account with the loaded model."""
     df = accounts(spark, data_dir)
-    model = account_forest().fit(df)
+    detector = IsolationForestDetector(inputCols=NUMERIC, keyCols=[ACCOUNT_KEY], numTrees=100, sampleSize=256,
+                                       contamination=CONTAMINATION, seed=SEED)
     folder = work_dir(spark, "account_forest")
-    model.save(spark, folder)
-    loaded = IsolationForestModel.load(spark, folder)
+    detector.fit(df).write().save(folder)
+    loaded = IsolationForestDetectorModel.load(folder)
     return loaded.transform(df).select(ACCOUNT_KEY, "anomaly_score", "anomaly")
 
 
