@@ -125,3 +125,19 @@ def test_positional_numbering_is_dense_across_partitions(spark):
     numbered = rc.number_rows(df, ["k", "v"])
     got = sorted((r.k, r._pos) for r in numbered.collect())
     assert [p for _, p in got] == list(range(1, 5001))
+
+
+def test_value_keys_follow_grouping_equality(spark):
+    schema = "d double, b binary, t timestamp, m map<string,int>"
+    from datetime import datetime
+
+    a = spark.createDataFrame([(0.0, bytearray(b"\x00\x01"), datetime(2026, 3, 29, 1, 30), {"x": 1, "y": 2}),
+                               (float("nan"), None, None, None)], schema)
+    b = spark.createDataFrame([(-0.0, bytearray(b"\x00\x01"), datetime(2026, 3, 29, 1, 30), {"y": 2, "x": 1}),
+                               (float("nan"), None, None, None)], schema)
+    s = set_summary(align_by_name(a, b)).first()
+    assert (s.a_minus_b, s.b_minus_a, s.diff_columns) == (0, 0, "")
+    c = spark.createDataFrame([(0.5, bytearray(b"\x00"), datetime(2026, 3, 29, 2, 30), {"x": 1}),
+                               (float("nan"), None, None, None)], schema)
+    s = set_summary(align_by_name(a, c)).first()
+    assert (s.a_minus_b, s.b_minus_a, s.diff_columns) == (1, 1, "d, b, t, m")

@@ -101,14 +101,42 @@ def only_in_source(pair: AlignedPair) -> DataFrame:
     return t.filter((F.col(N_A) > 0) & (F.col(N_B) == 0)).select(*[qcol(c) for c in pair.columns])
 
 
+_COMPLEX = (T.ArrayType, T.MapType, T.StructType)
+
+
+def value_text(column: str, dtype: T.DataType) -> str | None:
+    """SQL for a text key of a scalar value that is one-to-one within a column of this type.
+
+    Equal values (in the sense of grouping: NaN equals NaN, -0.0 equals 0.0)
+    get equal keys and different values different ones; NULL stays NULL.
+    Timestamps use epoch microseconds, so a daylight-saving overlap cannot map
+    two instants to one local time.  Complex types have no text key (None).
+    """
+    c = _quoted(column)
+    if isinstance(dtype, _COMPLEX):
+        return None
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return f"CASE WHEN {c} = 0 THEN '0' ELSE CAST({c} AS STRING) END"
+    if isinstance(dtype, T.TimestampType):
+        return f"CAST(unix_micros({c}) AS STRING)"
+    if isinstance(dtype, T.BinaryType):
+        return f"hex({c})"
+    return f"CAST({c} AS STRING)"
+
+
 def _value_slots(pair: AlignedPair) -> tuple[list[T.DataType], dict[str, int]]:
-    """One value slot per distinct data type, so values are never cast to a shared type."""
-    types: list[T.DataType] = []
+    """Slot 0 holds the text key of every scalar column; each complex type gets a typed slot of its own."""
+    types: list[T.DataType] = [T.StringType()]
     slot_of: dict[str, int] = {}
     for f in pair.source.schema.fields:
-        if f.dataType not in types:
+        if value_text(f.name, f.dataType) is not None:
+            slot_of[f.name] = 0
+            continue
+        if f.dataType not in types[1:]:
             types.append(f.dataType)
-        slot_of[f.name] = types.index(f.dataType)
+        slot_of[f.name] = 1 + types[1:].index(f.dataType)
     return types, slot_of
 
 
@@ -119,20 +147,24 @@ def set_summary(pair: AlignedPair) -> DataFrame:
     set of distinct values (NULL counted as a value) differs between sides.
 
     Plan: the tally, then one explode of each distinct row into a row-level
-    record (index -1) and one record per column holding that column's value in
-    its typed slot, grouped by (index, value) with partial aggregation, then a
-    final one-row aggregate.  Two shuffles, one action, and the number of
-    scans does not grow with the number of columns.
+    record (index -1) and one record per column holding a compact text key of
+    that column's value (see :func:`value_text`), grouped by (index, value)
+    with partial aggregation, then a final one-row aggregate.  Two shuffles,
+    one action, and the number of scans does not grow with the number of
+    columns; the exploded records stay narrow whatever the mix of types.
     """
     t = tally(pair)
     types, slot_of = _value_slots(pair)
     slot_names = [f"_v{i}" for i in range(len(types))]
 
+    col_types = {f.name: f.dataType for f in pair.source.schema.fields}
+
     def entry(index: int, column: str | None) -> str:
         fields = [f"'{SLOT_INDEX}', {index}"]
         for i, (name, dtype) in enumerate(zip(slot_names, types)):
             if column is not None and slot_of[column] == i:
-                fields.append(f"'{name}', {_quoted(column)}")
+                value = value_text(column, col_types[column]) if i == 0 else _quoted(column)
+                fields.append(f"'{name}', {value}")
             else:
                 fields.append(f"'{name}', CAST(NULL AS {dtype.simpleString()})")
         return "named_struct(" + ", ".join(fields) + ")"
