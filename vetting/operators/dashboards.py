@@ -108,15 +108,16 @@ def dashboard_name(url: Column) -> Column:
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest capture of each (dashboard, sheet_index): greatest captured_at, then greatest page_id.
 
-    The choice is a partial aggregate over small columns, so a hot dashboard is
-    reduced inside each task; only the chosen pages' HTML is then fetched,
-    by a join on page_id.
+    One grouping keeps, per sheet, the maximum of (captured_at, page_id, url,
+    html); partial aggregation keeps at most one page per sheet in each task
+    before the shuffle, so a dashboard with many captures sends one page per
+    task, and no join back to the pages is needed.
     """
-    keys = pages.select(dashboard_name(F.col("url")).alias("dashboard"), "sheet_index",
-                        F.struct("captured_at", "page_id").alias("_v"))
-    chosen = keys.groupBy("dashboard", "sheet_index").agg(F.max("_v").alias("_v")).select(
-        "dashboard", "sheet_index", F.col("_v.page_id").alias("page_id"))
-    return chosen.join(pages.select("page_id", "url", "html"), "page_id")
+    keyed = pages.select(dashboard_name(F.col("url")).alias("dashboard"), "sheet_index",
+                         F.struct("captured_at", "page_id", "url", "html").alias("_v"))
+    best = keyed.groupBy("dashboard", "sheet_index").agg(F.max("_v").alias("_v"))
+    return best.select(F.col("_v.page_id").alias("page_id"), "dashboard", "sheet_index",
+                       F.col("_v.url").alias("url"), F.col("_v.html").alias("html"))
 
 
 def crosstab_lines(pages: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -55,5 +55,10 @@ def publish_dataset(df: DataFrame, uri: str, file_format: str = "parquet") -> No
 
 
 def append_history(records: DataFrame, path: str, partition_by: str = "run_day") -> None:
-    """Append records to a partitioned history, creating it when absent; nothing is rewritten or removed."""
-    records.write.mode("append").partitionBy(partition_by).parquet(path)
+    """Append records to a partitioned history, creating it when absent; nothing is rewritten or removed.
+
+    The ``rebalance`` hint lets adaptive execution split a day holding most of
+    a batch across several tasks and merge small days, so each day gets a few
+    well-sized files instead of one file per task or one overloaded task.
+    """
+    records.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
