@@ -127,13 +127,13 @@ def verify(df: DataFrame, *checks: Check) -> DataFrame:
         m = constraint_metrics(df, check).select(
             F.lit(check.name).alias("check"), F.lit(check.level).alias("check_level"), "*")
         reports.append(m)
-    allm = reports[0]
+    metrics = reports[0]
     for r in reports[1:]:
-        allm = allm.unionByName(r)
-    return report(allm)
+        metrics = metrics.unionByName(r)
+    return report(metrics)
 
 
-def report(allm: DataFrame) -> DataFrame:
+def report(metrics: DataFrame) -> DataFrame:
     """The constraint report from metric rows (check, check_level, constraint, metric_value, passed)."""
     # A check has a handful of rows; the window groups them by check.
     every = F.min(F.col("passed").cast("int")).over(Window.partitionBy("check"))
@@ -141,7 +141,7 @@ def report(allm: DataFrame) -> DataFrame:
         F.col("passed"), F.lit("")
     ).otherwise(F.concat(F.lit("metric "), F.coalesce(F.col("metric_value").cast("string"), F.lit("NULL (no rows)")),
                          F.lit(" does not meet "), F.col("constraint")))
-    return allm.select(
+    return metrics.select(
         "check", "check_level",
         F.when(every == 1, F.lit(SUCCESS)).otherwise(F.col("check_level")).alias("check_status"),
         "constraint",
