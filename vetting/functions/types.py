@@ -46,10 +46,11 @@ def as_plain_text(c: Column, t: T.DataType) -> Column:
     if isinstance(t, T.StringType):
         return c
     if _is_fractional(t):
-        # Doubles print as 1.0E10 by default; go through a wide decimal and strip zeros.
-        txt = c.cast(T.DecimalType(38, 12)).cast("string")
-        txt = F.regexp_replace(F.regexp_replace(txt, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-        return F.when(F.isnan(c), F.lit("NaN")).otherwise(txt)
+        # Doubles print as 1.0E10 by default; go through a wide decimal and strip zeros.  Values beyond
+        # that decimal's range keep Spark's own text form rather than failing the comparison.
+        wide = c.try_cast(T.DecimalType(38, 12))
+        txt = F.regexp_replace(F.regexp_replace(wide.cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", "")
+        return F.when(F.isnan(c), F.lit("NaN")).when(wide.isNull(), c.cast("string")).otherwise(txt)
     return c.cast("string")
 
 
