@@ -110,3 +110,15 @@ def test_pair_checks(spark):
     assert (n.source_null_rows, n.target_null_rows, n.null_check) == (1, 0, "FAIL")
     d = cmp.pair_duplicate_check(a, b, ["k"]).first()
     assert (d.source_duplicates, d.target_duplicates, d.duplicate_check) == (2, 0, "FAIL")
+
+
+def test_band_lookup_with_and_without_broadcast(spark):
+    from vetting.operators.bands import assign_bands
+
+    values = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, None), (5, 100), (6, -3)], "id int, v int")
+    bands = spark.createDataFrame([("a", 0, 10), ("b", 11, 20), ("c", 15, 40)], "label string, lo int, hi int")
+    for limit in (10**6, 0):
+        got = {r.id: r.band for r in assign_bands(values, "v", bands, "lo", "hi", "label", limit).collect()}
+        assert got == {1: "a", 2: "a", 3: "b", 4: None, 5: None, 6: None}
+    empty = spark.createDataFrame([], "label string, lo int, hi int")
+    assert {r.band for r in assign_bands(values, "v", empty, "lo", "hi", "label").collect()} == {None}

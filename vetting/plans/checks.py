@@ -148,6 +148,21 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def salary_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees per salary grade, by a range lookup of sal in salgrade's inclusive bands.
+
+    ``grade`` is NULL for salaries in no band (zero salaries, for example);
+    employees without a salary are left out.
+    """
+    from vetting.operators.bands import assign_bands, band_report
+
+    emp = read_table(spark, data_dir, "employee")
+    banded = assign_bands(emp, "sal", read_table(spark, data_dir, "salgrade"), "min_sal", "max_sal", "grade")
+    report = band_report(emp, "sal", banded)
+    return report.select(F.col("band").alias("grade"), F.col("rows").alias("employees"),
+                         F.col("min_value").alias("min_sal"), F.col("max_value").alias("max_sal"))
+
+
 def report_sections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three sections of an employee validation report."""
     wh = Warehouse.from_folder(spark, data_dir)
