@@ -141,3 +141,15 @@ def test_value_keys_follow_grouping_equality(spark):
                                (float("nan"), None, None, None)], schema)
     s = set_summary(align_by_name(a, c)).first()
     assert (s.a_minus_b, s.b_minus_a, s.diff_columns) == (1, 1, "d, b, t, m")
+
+
+def test_grouped_numbering_restarts_per_group(spark):
+    a = spark.range(0, 3000, 1, 5).selectExpr("0 AS g", "CAST(id AS INT) AS k")
+    b = spark.range(0, 2000, 1, 3).selectExpr("1 AS g", "CAST(id * 3 AS INT) AS k")
+    numbered = rc.number_rows(a.unionByName(b), ["k"], group_col="g")
+    got = {}
+    for r in numbered.collect():
+        got.setdefault(r.g, []).append((r.k, r._pos))
+    for g, n in ((0, 3000), (1, 2000)):
+        pairs = sorted(got[g])
+        assert [p for _, p in pairs] == list(range(1, n + 1))

@@ -65,7 +65,7 @@ POSITION = "_pos"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def number_rows(df: DataFrame, order_cols: list[str]) -> DataFrame:
+def number_rows(df: DataFrame, order_cols: list[str], group_col: str | None = None) -> DataFrame:
     """Add ``_pos``, the 1-based position of each row in ascending order (NULLs first).
 
     A global ``row_number()`` would run in one task.  Instead the rows are
@@ -74,23 +74,29 @@ def number_rows(df: DataFrame, order_cols: list[str]) -> DataFrame:
     each partition its offset.  The sorted data is checkpointed first: range
     bounds come from a sample, and freezing them keeps positions stable if a
     task is re-run after an executor is lost.
+
+    With ``group_col``, positions restart at 1 for each value of that column
+    (used to number several tables in one sort); a partition may then hold
+    the end of one group and the start of the next.
     """
-    ordered = df.orderBy(*[qcol(c).asc_nulls_first() for c in order_cols])
+    groups = [group_col] if group_col else []
+    keys = groups + list(order_cols)
+    ordered = df.orderBy(*[qcol(c).asc_nulls_first() for c in keys])
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition, so an unpartitioned running sum over it is small and bounded.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    gcols = [qcol(g) for g in groups]
+    sizes = ordered.groupBy(*gcols, part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_size"), F.min(local).alias("_first"))
+    # One row per (group, partition), so a running sum over it is small and bounded.
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    if groups:
+        w = Window.partitionBy(*gcols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*gcols, "_part", "_first",
+                           F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
+    numbered = ordered.withColumn("_part", part).join(F.broadcast(offsets), groups + ["_part"])
     return numbered.select(
-        *[qcol(c) for c in df.columns], (F.col("_offset") + local + 1).alias(POSITION)
+        *[qcol(c) for c in df.columns], (F.col("_offset") + local - F.col("_first") + 1).alias(POSITION)
     )
 
 
@@ -106,10 +112,14 @@ def reconcile_by_position(pair: AlignedPair, order_by: list[str], source_label:
     """
     cols = pair.columns
     order = list(order_by) + [c for c in cols if c not in order_by]
-    a = number_rows(pair.source, order)
-    b = number_rows(pair.target, order)
-    a = a.select(POSITION, *[qcol(c).alias(f"_a{i}") for i, c in enumerate(cols)], F.lit(True).alias("_has_a"))
-    b = b.select(POSITION, *[qcol(c).alias(f"_b{i}") for i, c in enumerate(cols)], F.lit(True).alias("_has_b"))
+    # Both sides are numbered by one sort and one checkpoint, tagged by side.
+    both = pair.source.withColumn("_side", F.lit(0)).unionByName(pair.target.withColumn("_side", F.lit(1)))
+    numbered = number_rows(both, order, group_col="_side")
+    side = numbered.select("_side", POSITION, *[qcol(c) for c in cols])
+    a = side.filter(F.col("_side") == 0).select(
+        POSITION, *[qcol(c).alias(f"_a{i}") for i, c in enumerate(cols)], F.lit(True).alias("_has_a"))
+    b = side.filter(F.col("_side") == 1).select(
+        POSITION, *[qcol(c).alias(f"_b{i}") for i, c in enumerate(cols)], F.lit(True).alias("_has_b"))
     j = a.join(b, POSITION, "full_outer")
     both = F.col("_has_a").isNotNull() & F.col("_has_b").isNotNull()
     equal = []
