@@ -142,9 +142,10 @@ def export_crosstabs(pages: DataFrame, folder: str) -> DataFrame:
     checkpointed once, so writing the files and returning them do not
     extract the pages twice.
     """
+    from vetting.session import checkpointed
     from vetting.sinks.sheets import write_sheet_files
 
-    lines = crosstab_lines(latest_pages(pages), keep_empty=True).checkpoint(eager=True)
+    lines = checkpointed(crosstab_lines(latest_pages(pages), keep_empty=True))
     write_sheet_files(lines, folder).agg(F.sum("lines")).collect()
     return lines.filter(F.col("line_no").isNotNull())
 

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from vetting.functions.columns import qcol
 from vetting.functions.quantiles import approx_quantile, exact_quantile
+from vetting.session import checkpointed
 
 EULER_GAMMA = 0.5772156649
 NODE_SCHEMA = ("tree_id int, node_id int, feature int, threshold double, left_child int, right_child int, "
@@ -227,16 +228,16 @@ class IsolationForest:
         hashed = base.withColumn("_h", F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *key_cols), 11))
         pool_size = min(rows, self.n_trees * m)
         if pool_size >= rows:
-            return hashed.checkpoint(eager=True)
+            return checkpointed(hashed)
         # Keep about four times the pool by a hash threshold in one pass over the data, freeze that
         # bounded set, and take the exact smallest hashes from it.
         fraction = min(1.0, 4.0 * pool_size / rows + 1e-9)
         while True:
-            kept = hashed.filter(F.col("_h") < F.lit(int(fraction * float(1 << 53)))).checkpoint(eager=True)
+            kept = checkpointed(hashed.filter(F.col("_h") < F.lit(int(fraction * float(1 << 53)))))
             if fraction >= 1.0 or kept.count() >= pool_size:
                 break
             fraction = min(1.0, fraction * 4.0)
-        return kept.orderBy(F.col("_h"), *key_cols).limit(pool_size).checkpoint(eager=True)
+        return checkpointed(kept.orderBy(F.col("_h"), *key_cols).limit(pool_size))
 
     def grow(self, df: DataFrame, rows: int | None = None) -> IsolationForestModel:
         """Grow the trees; the returned model has no offset yet."""
@@ -299,7 +300,7 @@ class IsolationForest:
         rows = df.count() if rows is None else rows
         model = self.grow(df, rows)
         raw = model.raw_scores(df.select(*[qcol(c) for c in self.features])).select("raw_score")
-        model.offset = self.offset_of(raw.checkpoint(eager=True), rows)
+        model.offset = self.offset_of(checkpointed(raw), rows)
         return model
 
 

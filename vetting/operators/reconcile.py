@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vetting.functions.columns import qcol
 from vetting.functions.timestamps import ts_literal
 from vetting.functions.verdicts import PASS, FAIL, verdict
+from vetting.session import checkpointed
 from vetting.operators.tally import AlignedPair, only_in_source, set_summary
 
 RESULT_COLUMNS = [
@@ -82,7 +83,7 @@ def number_rows(df: DataFrame, order_cols: list[str], group_col: str | None = No
     groups = [group_col] if group_col else []
     keys = groups + list(order_cols)
     ordered = df.orderBy(*[qcol(c).asc_nulls_first() for c in keys])
-    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = checkpointed(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     gcols = [qcol(g) for g in groups]

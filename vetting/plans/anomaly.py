@@ -15,7 +15,7 @@ from vetting.operators import projection as proj
 from vetting.operators.forest import IsolationForest, fit_and_score
 from vetting.operators.forest_ml import IsolationForestDetector, IsolationForestDetectorModel
 from vetting.plans.accounts import ACCOUNT_FEATURES, ACCOUNT_KEY, AS_OF, NUMERIC, accounts
-from vetting.session import work_dir
+from vetting.session import checkpointed, work_dir
 from vetting.sinks.files import write_csv
 
 SEED = 42
@@ -98,6 +98,6 @@ def forest_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_for_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 10,000 account rows, checkpointed so the written CSV and the result are the same rows."""
-    extract = proj.bounded_extract(accounts(spark, data_dir), EXTRACT_ROWS).checkpoint(eager=True)
+    extract = checkpointed(proj.bounded_extract(accounts(spark, data_dir), EXTRACT_ROWS))
     write_csv(extract, work_dir(spark, "account_extract"))
     return extract

@@ -76,3 +76,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     base = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
     base = base.rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` computed once and saved under the checkpoint folder, with its lineage cut.
+
+    Used where a result is read several times or must not change if a task is
+    re-run (sampled range bounds, forest scores).  Never ``localCheckpoint``:
+    executor-local blocks are lost with the executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
