@@ -79,3 +79,21 @@ def test_crosstab_stream_ignores_late_older_pages(spark, sf001, run):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     for f in (run / "batch_files").rglob("*.csv"):
         assert (run / "files" / f.relative_to(run / "batch_files")).read_text() == f.read_text()
+
+
+def test_capture_check_stream_counts_every_arrived_row_once(spark, sf001, run):
+    src = f"{sf001}/page_loads.parquet"
+    landing = run / "loads"
+    land(src, landing, 3, 0, 2)
+    sc.capture_check_stream(table_stream(spark, str(landing), 1), str(run / "keys"), str(run / "cp"))
+    land(src, landing, 3, 2, 3)
+    sc.capture_check_stream(table_stream(spark, str(landing), 1), str(run / "keys"), str(run / "cp"))
+    got = {r.constraint: r for r in sc.capture_check_result(spark, str(run / "keys")).collect()}
+    from vetting.operators import constraints as cs
+
+    batch = spark.read.parquet(src)
+    check = (cs.Check("Capture Check", "Warning").has_size(lambda n: n > 0).is_complete("url")
+             .is_complete("navigation").is_unique("capture_id"))
+    want = {r.constraint: r for r in cs.verify(batch, check).collect()}
+    assert {k: (v.constraint_status, v.check_status) for k, v in got.items()} == \
+           {k: (v.constraint_status, v.check_status) for k, v in want.items()}
