@@ -4,8 +4,10 @@ The wanted table is a ``table`` with class ``tabTable`` inside an element with
 class ``tabCrosstab``; the wanted rows are the ``tr`` of its ``tbody``, and a
 row's cells are its ``td`` elements (``th`` row headers are skipped).  A
 cell's text has nested tags removed, character entities decoded and
-surrounding white space trimmed.  Nested tables inside a cell and CSS
-visibility are not interpreted.
+surrounding white space trimmed.  Numeric references and the named
+references of XML plus ``&nbsp;`` are decoded, in one pass; other named
+references stay as written (dashboard exports escape only these).  Nested
+tables inside a cell and CSS visibility are not interpreted.
 """
 
 from __future__ import annotations
