@@ -156,7 +156,6 @@ def set_summary(pair: AlignedPair) -> DataFrame:
     t = tally(pair)
     types, slot_of = _value_slots(pair)
     slot_names = [f"_v{i}" for i in range(len(types))]
-
     col_types = {f.name: f.dataType for f in pair.source.schema.fields}
 
     def entry(index: int, column: str | None) -> str:
