@@ -28,3 +28,57 @@ def test_reconciliation_reads_each_table_once(spark, sf0001):
 def test_rows_with_nulls_pushes_its_filter(spark, sf0001):
     p = plan(checks.rows_with_nulls(spark, sf0001))
     assert "PushedFilters: [Or(" in p
+
+
+def static_plan(spark, build):
+    """The physical plan before adaptive re-planning, so exchanges and joins are as written."""
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return plan(build())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
+def test_reconciliation_shuffles_twice_with_partial_aggregation(spark, sf0001):
+    p = static_plan(spark, lambda: reconciliation.reconcile_tables(spark, sf0001))
+    assert p.count("Exchange hashpartitioning") == 2
+    assert p.count("partial_sum") >= 1 and "partial_max" in p
+
+
+def test_crosstab_export_needs_no_join(spark, sf0001):
+    from vetting.operators.dashboards import latest_pages
+
+    pages = spark.read.parquet(f"{sf0001}/crosstab_pages.parquet")
+    p = static_plan(spark, lambda: latest_pages(pages))
+    assert "Join" not in p and p.count("Exchange") == 1
+
+
+def test_band_lookup_avoids_nested_loops(spark, sf0001):
+    p = static_plan(spark, lambda: checks.salary_band_check(spark, sf0001))
+    assert "NestedLoop" not in p and "BroadcastHashJoin" in p
+
+
+def test_forest_scoring_is_one_vectorised_python_step(spark, sf0001):
+    from vetting.plans import anomaly
+
+    model = anomaly.account_forest().fit(accounts.accounts(spark, sf0001))
+    p = plan(model.transform(accounts.accounts(spark, sf0001)))
+    assert p.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in p
+
+
+def test_positional_numbering_sorts_both_sides_once(spark, sf0001, monkeypatch):
+    from vetting.operators import reconcile as rc
+    from vetting.operators.tally import align_by_name
+
+    frozen = []
+
+    def counting(df):
+        frozen.append(plan(df))
+        return df.checkpoint(eager=True)
+
+    monkeypatch.setattr(rc, "checkpointed", counting)
+    emp = spark.read.parquet(f"{sf0001}/employee.parquet")
+    copy = spark.read.parquet(f"{sf0001}/employee_copy.parquet")
+    rc.reconcile_by_position(align_by_name(emp, copy), ["empno"], "s", "t").collect()
+    assert len(frozen) == 1 and "rangepartitioning(_side" in frozen[0]
