@@ -122,20 +122,21 @@ def test_cells_strip_tags_decode_entities_and_keep_inner_newlines(spark):
 def test_export_writes_latest_capture_per_sheet_with_csv_quoting(spark, scratch):
     from datetime import datetime
 
+    # Made-up pages for the test.
     table = '<div class="tabCrosstab"><table class="tabTable"><tbody><tr><td>{}</td><td>2</td></tr></tbody></table></div>'
     login = '<div class="login"><form></form></div>'
     rows = [
-        (1, "https://h/views/d/S1", 0, datetime(2026, 1, 1), table.format("old")),
-        (2, "https://h/views/d/S1", 0, datetime(2026, 1, 2), table.format('a,"b"')),
-        (3, "https://h/views/d/S1", 1, datetime(2026, 1, 2), login),
-        (4, "https://h/views/d/S1?q=1", 0, datetime(2026, 1, 1), table.format("x\ny")),
+        (1, "https://h/views/d/Sales", 0, datetime(2026, 1, 1), table.format("old")),
+        (2, "https://h/views/d/Sales", 0, datetime(2026, 1, 2), table.format('a,"b"')),
+        (3, "https://h/views/d/Sales", 1, datetime(2026, 1, 2), login),
+        (4, "https://h/views/d/Sales?q=1", 0, datetime(2026, 1, 1), table.format("x\ny")),
     ]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, sheet_index int, captured_at timestamp, html string")
     lines = {(r.dashboard, r.sheet_index, r.line_no): r.line for r in db.export_crosstabs(pages, scratch).collect()}
-    assert lines == {("S1", 0, 0): '"a,""b""",2', ("S1?q=1", 0, 0): '"x\ny",2'}
-    assert Path(sheet_path(scratch, "S1", 0)).read_text() == '"a,""b""",2\n'
-    assert Path(sheet_path(scratch, "S1", 1)).read_text() == ""
-    assert Path(sheet_path(scratch, "S1?q=1", 0)).read_text() == '"x\ny",2\n'
+    assert lines == {("Sales", 0, 0): '"a,""b""",2', ("Sales?q=1", 0, 0): '"x\ny",2'}
+    assert Path(sheet_path(scratch, "Sales", 0)).read_text() == '"a,""b""",2\n'
+    assert Path(sheet_path(scratch, "Sales", 1)).read_text() == ""
+    assert Path(sheet_path(scratch, "Sales?q=1", 0)).read_text() == '"x\ny",2\n'
 
 
 def test_percentiles_are_within_the_stated_rank_error(spark, sf001):
