@@ -79,7 +79,8 @@ class Warehouse:
         """Expose every table read from files as a view ``schema.table`` in the session catalog.
 
         The views read the Parquet files directly, so they need no data copy
-        and see the files' own schemas.
+        and see the files' own schemas.  With a shared metastore the views
+        are persistent and visible to other sessions, as any catalog view is.
         """
         for (ns, t), path in self._paths.items():
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{ns}`")
