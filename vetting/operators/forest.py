@@ -6,8 +6,10 @@ Fitting never copies the data once per tree:
    smallest hashes form a sample pool (``m = min(sample_size, rows)``).  A
    hash threshold filter keeps a few times that many rows before the exact
    smallest are taken, so the pool costs one pass and a bounded sort;
-2. each tree draws ``m`` pool rows without replacement by a second seeded
-   hash, with a window over at most ``trees * pool`` rows;
+2. each tree draws ``m`` pool rows without replacement: the ``m`` smallest of
+   a second seeded hash, ranked by a window over only the draws under a
+   hash threshold (about ``3m`` per tree, checked, with all draws as the
+   fallback);
 3. ``groupBy(tree_id).applyInPandas`` grows each tree from its ``m`` rows
    with a generator seeded by (seed, tree_id); the node table (at most
    ``trees * (2m - 1)`` rows) is the model.
