@@ -37,8 +37,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a remote (Spark Connect) session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -48,7 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     session gets a fresh temporary folder; any other master raises, because a
     machine-local folder is not visible to the executors of a cluster.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set on this remote session")
+        return configured
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     current = sc.getCheckpointDir()
     if configured:
@@ -62,8 +77,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage (for example an HDFS or "
             "object-store folder) so checkpoints and streaming progress survive executor loss"
         )
+    # spark.checkpoint.dir is fixed when the context starts; only the context's folder can be set now.
     folder = tempfile.mkdtemp(prefix="vetting-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     sc.setCheckpointDir(folder)
     return folder
 
