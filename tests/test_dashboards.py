@@ -157,3 +157,12 @@ def test_percentiles_are_within_the_stated_rank_error(spark, sf001):
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (url, q)
     assert not math.isnan(sum(r.p50_total_load_ms for r in got.values()))
+
+
+def test_sheet_paths_accept_file_uris(tmp_path):
+    from vetting.sinks.sheets import _filesystem
+
+    fs, path = _filesystem(f"file:{tmp_path}/a/sheet_0.csv")
+    assert path == f"{tmp_path}/a/sheet_0.csv"
+    fs, path = _filesystem(f"file://{tmp_path}/b.csv")
+    assert path == f"{tmp_path}/b.csv"

@@ -31,16 +31,25 @@ def sheet_path(folder: str, dashboard: str, sheet_index: int) -> str:
     return f"{folder.rstrip('/')}/{dashboard_folder(dashboard)}/sheet_{int(sheet_index)}.csv"
 
 
+def _filesystem(target: str):
+    """The pyarrow file system and path for a local path, a ``file:`` URI or any other URI."""
+    from pyarrow import fs as pafs
+
+    if target.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
+    if "://" in target:
+        return pafs.FileSystem.from_uri(target)
+    return pafs.LocalFileSystem(), target
+
+
 def _writer(folder: str):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs as pafs
-
         dashboard = pdf["dashboard"].iloc[0]
         sheet = int(pdf["sheet_index"].iloc[0])
         body = pdf[pdf["line_no"].notna()].sort_values("line_no")["line"].tolist()
         content = "".join(line + "\n" for line in body).encode("utf-8")
         target = sheet_path(folder, dashboard, sheet)
-        filesystem, path = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        filesystem, path = _filesystem(target)
         parent = path.rsplit("/", 1)[0]
         filesystem.create_dir(parent, recursive=True)
         tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
