@@ -122,3 +122,10 @@ def test_band_lookup_with_and_without_broadcast(spark):
         assert got == {1: "a", 2: "a", 3: "b", 4: None, 5: None, 6: None}
     empty = spark.createDataFrame([], "label string, lo int, hi int")
     assert {r.band for r in assign_bands(values, "v", empty, "lo", "hi", "label").collect()} == {None}
+
+
+def test_latest_versions_keep_the_newest_row_and_count_versions(spark):
+    rows = [(1, "a", 10), (1, "b", 20), (1, "b", 20), (2, None, 5), (2, "z", 5), (3, "x", None)]
+    df = spark.createDataFrame(rows, "k int, name string, ts int")
+    got = {r.k: (r.name, r.ts, r.versions) for r in dup.latest_versions(df, ["k"], "ts").collect()}
+    assert got == {1: ("b", 20, 3), 2: ("z", 5, 2), 3: ("x", None, 1)}

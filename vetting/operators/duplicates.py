@@ -40,3 +40,18 @@ def duplicate_check(df: DataFrame, schema_name: str, table_name: str, keys: list
         F.col("number_of_duplicates"),
         ts_literal(run_ts).alias("run_date"),
     )
+
+
+def latest_versions(df: DataFrame, keys: list[str], version_col: str) -> DataFrame:
+    """One row per key value: the row with the greatest ``version_col``, plus ``versions``, its row count.
+
+    Rows tied on the version are compared on the remaining columns, so the
+    choice is deterministic; identical re-loaded rows are interchangeable.
+    One grouping keeps the best row per key in each task before the shuffle,
+    so a key held by many rows sends one row per task.
+    """
+    rest = [c for c in df.columns if c not in keys and c != version_col]
+    best = F.max(F.struct(qcol(version_col), *[qcol(c) for c in rest])).alias("_best")
+    grouped = df.groupBy(*[qcol(k) for k in keys]).agg(best, F.count(F.lit(1)).alias("versions"))
+    by_name = {**{k: qcol(k) for k in keys}, **{c: F.col(f"_best.`{c}`") for c in [version_col] + rest}}
+    return grouped.select(*[by_name[c].alias(c) for c in df.columns], "versions")

@@ -47,6 +47,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dup.duplicate_keys(read_table(spark, data_dir, "employee"), ["empno"])
 
 
+def latest_employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One employee row per empno, the latest loaded_at version, with the number of versions loaded."""
+    return dup.latest_versions(read_table(spark, data_dir, "employee"), ["empno"], "loaded_at")
+
+
 def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether empno is unique in hr.bonus."""
     return dup.duplicate_check(read_table(spark, data_dir, "bonus"), "hr", "bonus", ["empno"], REPORT_TS)
