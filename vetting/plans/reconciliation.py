@@ -39,6 +39,20 @@ def record_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.record_count_check(_employee_pair(spark, data_dir))
 
 
+def reconcile_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set reconciliation after each side keeps only its latest version per empno.
+
+    Re-loaded rows and superseded versions then no longer count as drift, so
+    what remains is what the migration itself changed or lost.
+    """
+    from vetting.operators.duplicates import latest_versions
+
+    wh = Warehouse.from_folder(spark, data_dir)
+    source = latest_versions(wh.table("hr", "employee"), ["empno"], "loaded_at").drop("versions")
+    target = latest_versions(wh.table("hr_copy", "employee_copy"), ["empno"], "loaded_at").drop("versions")
+    return rc.reconcile(align_by_name(source, target), "hr.employee", "hr_copy.employee_copy", REPORT_TS)
+
+
 def reconcile_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-by-row reconciliation in empno order, NULLs never matching."""
     return rc.reconcile_by_position(
