@@ -17,7 +17,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "vetting") -> SparkSession:
-    """Build (or reuse) a local session with the settings the jobs assume: UTC, AQE on, no UI."""
+    """Build (or reuse) a local session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    Its catalog warehouse and the embedded database's log go to a fresh
+    temporary folder, not the working directory.
+    """
+    scratch = tempfile.mkdtemp(prefix="vetting-local-")
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -30,6 +35,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
