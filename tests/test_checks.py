@@ -129,3 +129,23 @@ def test_latest_versions_keep_the_newest_row_and_count_versions(spark):
     df = spark.createDataFrame(rows, "k int, name string, ts int")
     got = {r.k: (r.name, r.ts, r.versions) for r in dup.latest_versions(df, ["k"], "ts").collect()}
     assert got == {1: ("b", 20, 3), 2: ("z", 5, 2), 3: ("x", None, 1)}
+
+
+def test_column_profile_matches_exact_counts(spark, sf001):
+    import pandas as pd
+
+    emp = spark.read.parquet(f"{sf001}/employee.parquet")
+    got = {r.column_name: r for r in nulls.column_profile(emp, "hr.employee").collect()}
+    pdf = emp.toPandas()
+    for c in emp.columns:
+        r = got[c]
+        col = pdf[c]
+        assert r.rows == len(pdf) and r.nulls == int(col.isna().sum())
+        exact = col.dropna().nunique()
+        assert abs(r.approx_distinct - exact) <= max(3, 0.05 * exact)
+        if c in ("ename", "job"):
+            assert r.empty_strings == int((col == "").sum())
+        else:
+            assert r.empty_strings is None
+    assert got["sal"].min_value == str(int(pd.to_numeric(pdf["sal"]).min()))
+    assert got["empno"].max_value == str(int(pdf["empno"].max()))

@@ -77,3 +77,38 @@ def rows_with_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Rows with no missing value: no NULL anywhere and no NaN in floating columns."""
     return df.na.drop(how="any")
+
+
+def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+    """Per column: rows, NULLs, empty strings (text columns only), approximate distinct values, min and max.
+
+    One aggregate over the table, like :func:`null_counts`.  Distinct counts
+    come from HyperLogLog sketches that merge per task, with relative
+    standard deviation ``rsd``; minimum and maximum are reported as text and
+    are NULL for types without an order (maps).
+    """
+    from pyspark.sql import types as T
+
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    entries = []
+    for i, f in enumerate(df.schema.fields):
+        c = qcol(f.name)
+        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
+        text = isinstance(f.dataType, T.StringType)
+        if text:
+            aggs.append(F.count_if(c == F.lit("")).alias(f"_e{i}"))
+        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
+        ordered = not isinstance(f.dataType, T.MapType)
+        if ordered:
+            aggs.append(F.min(c).cast("string").alias(f"_lo{i}"))
+            aggs.append(F.max(c).cast("string").alias(f"_hi{i}"))
+        entries.append(F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.col("_rows").cast("long").alias("rows"),
+            F.col(f"_n{i}").cast("long").alias("nulls"),
+            (F.col(f"_e{i}") if text else F.lit(None)).cast("long").alias("empty_strings"),
+            F.col(f"_d{i}").cast("long").alias("approx_distinct"),
+            (F.col(f"_lo{i}") if ordered else F.lit(None)).cast("string").alias("min_value"),
+            (F.col(f"_hi{i}") if ordered else F.lit(None)).cast("string").alias("max_value"),
+        ))
+    return df.agg(*aggs).select(F.inline(F.array(*entries))).select(F.lit(table_name).alias("table_name"), "*")

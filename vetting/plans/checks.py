@@ -42,6 +42,11 @@ def null_profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("table_name", "column_name", "number_of_nulls")
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, empty strings, approximate distinct values, min and max of every employee column."""
+    return nulls.column_profile(read_table(spark, data_dir, "employee"), "hr.employee")
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee numbers held by more than one employee row."""
     return dup.duplicate_keys(read_table(spark, data_dir, "employee"), ["empno"])
