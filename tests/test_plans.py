@@ -82,3 +82,8 @@ def test_positional_numbering_sorts_both_sides_once(spark, sf0001, monkeypatch):
     copy = spark.read.parquet(f"{sf0001}/employee_copy.parquet")
     rc.reconcile_by_position(align_by_name(emp, copy), ["empno"], "s", "t").collect()
     assert len(frozen) == 1 and "rangepartitioning(_side" in frozen[0]
+
+
+def test_column_profile_is_one_scan_without_python(spark, sf0001):
+    p = static_plan(spark, lambda: checks.column_profile(spark, sf0001))
+    assert p.count("FileScan") == 1 and "EvalPython" not in p
