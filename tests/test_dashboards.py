@@ -2,6 +2,8 @@
 
 import html as htmllib
 import math
+
+import pytest
 from html.parser import HTMLParser
 from pathlib import Path
 
@@ -159,10 +161,12 @@ def test_percentiles_are_within_the_stated_rank_error(spark, sf001):
     assert not math.isnan(sum(r.p50_total_load_ms for r in got.values()))
 
 
-def test_sheet_paths_accept_file_uris(tmp_path):
-    from vetting.sinks.sheets import _filesystem
+def test_output_paths_are_qualified_before_tasks_see_them(spark, tmp_path):
+    from vetting.sinks.storage import filesystem, qualified
 
-    fs, path = _filesystem(f"file:{tmp_path}/a/sheet_0.csv")
-    assert path == f"{tmp_path}/a/sheet_0.csv"
-    fs, path = _filesystem(f"file://{tmp_path}/b.csv")
-    assert path == f"{tmp_path}/b.csv"
+    assert qualified(spark, f"{tmp_path}/a") == f"file:{tmp_path}/a"
+    assert qualified(spark, "hdfs://name/a") == "hdfs://name/a"
+    for uri in (f"file:{tmp_path}/b.csv", f"file://{tmp_path}/b.csv"):
+        assert filesystem(uri)[1] == f"{tmp_path}/b.csv"
+    with pytest.raises(ValueError):
+        filesystem("/user/checkpoints/b.csv")

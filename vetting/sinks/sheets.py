@@ -7,7 +7,8 @@ sheet is written by the one task that holds its lines after a grouping on
 group is small even when one dashboard holds many captures.  The task writes
 a temporary file next to the target and moves it over the target, so a
 re-run task leaves the same file and readers never see half a file.
-Paths may be local or any URI that ``pyarrow.fs`` resolves (HDFS, S3, GCS).
+The folder is resolved against the session's default file system first, so every
+executor writes to the same place; any URI that ``pyarrow.fs`` resolves will do.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vetting.sinks.storage import filesystem, qualified
+
 # Characters kept as they are in a dashboard folder name; others are %-encoded.
 FOLDER_SAFE = "-_.~=&,;()!'+@ "
 
@@ -31,17 +34,6 @@ def sheet_path(folder: str, dashboard: str, sheet_index: int) -> str:
     return f"{folder.rstrip('/')}/{dashboard_folder(dashboard)}/sheet_{int(sheet_index)}.csv"
 
 
-def _filesystem(target: str):
-    """The pyarrow file system and path for a local path, a ``file:`` URI or any other URI."""
-    from pyarrow import fs as pafs
-
-    if target.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
-    if "://" in target:
-        return pafs.FileSystem.from_uri(target)
-    return pafs.LocalFileSystem(), target
-
-
 def _writer(folder: str):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         dashboard = pdf["dashboard"].iloc[0]
@@ -49,13 +41,13 @@ def _writer(folder: str):
         body = pdf[pdf["line_no"].notna()].sort_values("line_no")["line"].tolist()
         content = "".join(line + "\n" for line in body).encode("utf-8")
         target = sheet_path(folder, dashboard, sheet)
-        filesystem, path = _filesystem(target)
+        files, path = filesystem(target)
         parent = path.rsplit("/", 1)[0]
-        filesystem.create_dir(parent, recursive=True)
+        files.create_dir(parent, recursive=True)
         tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(tmp) as out:
+        with files.open_output_stream(tmp) as out:
             out.write(content)
-        filesystem.move(tmp, path)
+        files.move(tmp, path)
         return pd.DataFrame({"dashboard": [dashboard], "sheet_index": [sheet], "lines": [len(body)]})
 
     return write
@@ -70,4 +62,4 @@ def write_sheet_files(lines: DataFrame, folder: str) -> DataFrame:
     """
     cols = lines.select("dashboard", F.col("sheet_index").cast("int"), F.col("line_no").cast("int"), "line")
     return cols.groupBy("dashboard", "sheet_index").applyInPandas(
-        _writer(folder), "dashboard string, sheet_index int, lines long")
+        _writer(qualified(lines.sparkSession, folder)), "dashboard string, sheet_index int, lines long")
