@@ -2,12 +2,11 @@
 
 import html as htmllib
 import math
-
-import pytest
 from html.parser import HTMLParser
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from vetting.operators import dashboards as db
 from vetting.sinks.sheets import sheet_path
