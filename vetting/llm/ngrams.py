@@ -4,10 +4,9 @@ Candidates.  Each document's shingle hashes are dealt into buckets by hash.
 Two sets whose Jaccard similarity reaches the threshold differ in few shingles,
 and each of those spoils at most one bucket, so most buckets are equal in both.
 Ordered by hash, the first (allowed differences + 1) bucket signatures of the
-two documents must then have one in common.  Documents that share a signature
-form a family, found as connected components of a graph of stars.  Unrelated
-documents that merely quote the same passage rarely have a whole bucket in
-common, so families stay small.
+two documents must then have one in common.  Documents with a common signature
+meet in a family.  Unrelated documents that merely quote the same passage
+rarely have a whole bucket in common, so families stay small.
 
 Search.  Within a family, each document is a T-occurrence query over inverted
 lists from shingle to documents (DivideSkip): the short lists are merged and
@@ -85,40 +84,57 @@ def shingle_profiles(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         profile, "node long, text_hash long, n_shingles long, digest binary, signatures array<long>")
 
 
-def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From rows sorted by (signature, node): an edge from each node to the first of its signature in this task.
+def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From rows sorted by (signature, node): the rows whose signature another row has, with its first node as ``head``.
 
-    The first and last signature of a task may go on in its neighbours; their
-    first nodes are returned with the signature, so that those can be joined up.
+    The first and last signature of a task may go on in its neighbours.  Their
+    rows are always returned, and a row without a node names their head here.
     """
+    def rows(signs, nodes, heads) -> pd.DataFrame:
+        return pd.DataFrame({"signature": signs, "node": nodes, "head": heads})
+
     signature = head = None
+    alone = False  # the last signature so far has one row, which was not returned yet
     for batch in batches:
         signs, nodes = batch["signature"].to_numpy(), batch["node"].to_numpy()
         if not len(signs):
             continue
         starts = np.flatnonzero(np.concatenate(([True], signs[1:] != signs[:-1])))
-        heads = np.repeat(nodes[starts], np.diff(np.append(starts, len(signs))))
+        sizes = np.diff(np.append(starts, len(signs)))
+        heads, kept = nodes[starts].copy(), sizes > 1
         if signature is None:
-            yield pd.DataFrame({"a": [nodes[0]], "b": [nodes[0]], "open": [signs[0]]})
+            yield rows(signs[:1], [None], heads[:1])
+            kept[0] = True
         elif signs[0] == signature:
-            heads[: starts[1] if len(starts) > 1 else len(signs)] = head
-        signature, head = signs[-1], heads[-1]
-        linked = nodes != heads
-        yield pd.DataFrame({"a": nodes[linked], "b": heads[linked], "open": None})
+            if alone:
+                yield rows([signature], [head], [head])
+            heads[0], kept[0] = head, True
+        signature, head, alone = signs[-1], heads[-1], not kept[-1]
+        wanted = np.repeat(kept, sizes)
+        yield rows(signs[wanted], nodes[wanted], np.repeat(heads, sizes)[wanted])
     if signature is not None:
-        yield pd.DataFrame({"a": [head], "b": [head], "open": [signature]})
+        yield rows([signature, signature][: 1 + alone], [None, head][: 1 + alone], [head, head][: 1 + alone])
+
 
+def _candidate_groups(classes: DataFrame) -> DataFrame:
+    """``node`` and ``family``: every two documents with a common signature are together in some family.
 
-def _families(classes: DataFrame) -> DataFrame:
-    """``node`` and ``family`` of the documents that share a signature with another."""
+    All documents that share a signature could search each other, but near
+    copies share many.  So each document joins the family of the smallest head
+    among its signatures, and only a signature whose documents are then in
+    different families gets a family of its own.
+    """
     postings = classes.select(F.explode("signatures").alias("signature"), "node")
     ordered = postings.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
-    stars = saved(ordered.mapInPandas(_stars, "a long, b long, open long"), "signature-stars")
-    ends = stars.where("open is not null")
-    ends = ends.join(ends.groupBy("open").agg(F.min("a").alias("first")), "open").select("a", F.col("first").alias("b"))
-    found = components(stars.where("open is null").select("a", "b").unionByName(ends))
-    roots = found.select(F.col("component").alias("node"), F.col("component").alias("family")).distinct()
-    return found.withColumnRenamed("component", "family").unionByName(roots)
+    found = saved(ordered.mapInPandas(_shared, "signature long, node long, head long"), "shared-signatures")
+    divided = found.where("node is null").groupBy("signature").agg(F.min("head").alias("first"))  # two per task at most
+    shared = (found.where("node is not null").join(F.broadcast(divided), "signature", "left")
+              .select("signature", "node", F.coalesce("first", "head").alias("head")))
+    own = saved(shared.groupBy("node").agg(F.min("head").alias("family"), F.count("*").alias("postings")), "own-families")
+    placed = saved(attach(shared, own, "node", "postings").select("signature", "node", "head", "family"), "placed-signatures")
+    spread = placed.groupBy("signature").agg(F.count("*").alias("rows"), (F.min("family") != F.max("family")).alias("apart"))
+    apart = attach(placed, saved(spread, "signature-spread"), "signature", "rows").where("apart").select("node", F.col("head").alias("family"))
+    return own.select("node", "family").unionByName(apart).distinct()
 
 
 class _Forest:
@@ -230,7 +246,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, block_s
     first = F.min_by(F.struct("text_hash", "n_shingles", "signatures"), F.struct("node", "text_hash")).alias("first")
     classes = saved(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("members"), first)
                     .select("digest", "node", "members", "first.*"), "shingle-classes")
-    families = saved(classes.select("node", "text_hash", "n_shingles").join(_families(classes), "node"), "families")
+    families = saved(classes.select("node", "text_hash", "n_shingles").join(_candidate_groups(classes), "node"), "families")
     grouped = components(_family_links(docs, families, size, threshold, block_shingles))
     grouped = saved(classes.select("digest", "node", "members").join(grouped, "node", "left")
                     .select("digest", "members", F.coalesce("component", "node").alias("component")), "shingle-groups")
