@@ -50,12 +50,12 @@ def test_one_hot_keeps_case_and_null_sets_no_flag(spark):
     assert rows[3]["s_ACTIVE"] is False and rows[3]["f_N"] is True
 
 
-def test_vocabulary_cap_raises(spark):
-    import pytest
-
-    df = spark.range(20).selectExpr("CAST(id AS STRING) AS c")
-    with pytest.raises(ValueError):
-        ft.vocabulary(df, ["c"], cap=10)
+def test_a_column_may_have_any_number_of_values(spark):
+    df = spark.range(20_000).selectExpr("id", "CAST(id AS STRING) AS c")
+    out, names = ft.assemble_features(df, ft.FeatureSpec([], [], [], ["c"]), AS_OF, keep=["id"])
+    assert len(names) == 20_000
+    row = out.filter("id = 123").first()
+    assert sum(row.features) == 1.0 and names[row.features.index(1.0)] == "c_123"
 
 
 def test_assembled_vector_order_and_zeros(spark):

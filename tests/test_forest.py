@@ -74,12 +74,22 @@ def test_save_and_load_give_identical_scores(spark, planted, scratch):
     assert before == after and loaded.offset == model.offset and loaded.features == model.features
 
 
+@pytest.mark.parametrize("tied", [500, 30_000])
 @pytest.mark.parametrize("q", [0.0, 0.01, 0.5, 0.99, 1.0])
-def test_exact_quantile_matches_numpy_even_when_bracketing(spark, q):
+def test_exact_quantile_matches_numpy_also_among_ties(spark, q, tied):
     rng = np.random.default_rng(1)
-    values = np.concatenate([rng.normal(size=4000), np.full(500, 0.25)])
+    values = np.concatenate([rng.normal(size=4000), np.full(tied, 0.25)])
     df = spark.createDataFrame(pd.DataFrame({"v": values}))
-    assert exact_quantile(df, "v", q, accuracy=100, gather_limit=300) == pytest.approx(np.percentile(values, q * 100), abs=0)
+    assert exact_quantile(df, "v", q, accuracy=100) == pytest.approx(np.percentile(values, q * 100), abs=0)
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    """Half of the rows are alike; their keys still spread them over the trees."""
+    df = spark.range(4000).selectExpr("id", "IF(id % 2 = 0, 0.0D, CAST(id AS DOUBLE)) AS a")
+    model = IsolationForest(["a"], ["id"], n_trees=20, sample_size=64).grow(df)
+    assert (model.nodes.groupby("tree_id")["size"].apply(lambda s: s[1:].max()) >= 16).all()
+    with pytest.raises(ValueError):
+        IsolationForest(["a"], [])
 
 
 def test_ml_estimator_in_a_pipeline_and_its_persistence(spark, planted, scratch):
@@ -93,7 +103,10 @@ def test_ml_estimator_in_a_pipeline_and_its_persistence(spark, planted, scratch)
     model.write().save(f"{scratch}/model")
     again = IsolationForestDetectorModel.load(f"{scratch}/model")
     assert again.transform(planted).select("id", "anomaly_score", "anomaly").orderBy("id").collect() == scored
-    assert again.offset == model.offset
+    assert again.offset == model.offset and again.uid == model.uid
+    assert {p.name: v for p, v in again.extractParamMap().items()} == {p.name: v for p, v in model.extractParamMap().items()}
+    assert again.getOrDefault("sampleSize") == 32 and again.getOrDefault("keyCols") == ["id"]
     pipe = Pipeline(stages=[detector]).fit(planted)
-    assert isinstance(pipe, PipelineModel)
-    assert pipe.transform(planted).filter("anomaly = -1").count() == sum(1 for r in scored if r.anomaly == -1)
+    pipe.write().save(f"{scratch}/pipeline")
+    for fitted in (pipe, PipelineModel.load(f"{scratch}/pipeline")):
+        assert fitted.transform(planted).filter("anomaly = -1").count() == sum(1 for r in scored if r.anomaly == -1)

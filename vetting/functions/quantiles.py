@@ -1,71 +1,43 @@
 """Exact and approximate quantiles of a numeric column without gathering it in one place.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which does not scale.  :func:`exact_quantile` instead narrows a value
-bracket around the wanted order statistics with ``percentile_approx`` (whose
-sketches merge per task), counting what falls below the bracket, until the
-bracket holds few enough values to sort; only those are brought to the driver.
-Each round costs two passes and shrinks the bracket by about
-``accuracy / 8``, so even 10^12 values need two or three rounds.
+buffer, which does not scale.  :func:`exact_quantile` instead brackets the
+wanted order statistics with ``percentile_approx`` (whose sketches merge per
+task) and sorts only the distinct values inside the bracket, over all tasks.
+The driver sees one row count per task and the one or two values asked for.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vetting.session import checkpointed
+
 DEFAULT_ACCURACY = 10_000
-DEFAULT_GATHER_LIMIT = 200_000
 
 
-def _order_stats(df: DataFrame, column: str, ranks: list[int], total: int,
-                 accuracy: int, gather_limit: int) -> list[float]:
-    """Values of the given 0-based ranks in ascending order of ``column`` (NULLs ignored)."""
-    v = F.col(column)
-    lo_rank, hi_rank = min(ranks), max(ranks)
-    lo_val, hi_val = None, None   # inclusive bracket; None means unbounded
-    below, inside = 0, total
-    margin = 4
-    while inside > gather_limit:
-        in_bracket = v.isNotNull()
-        if lo_val is not None:
-            in_bracket = in_bracket & (v >= F.lit(lo_val))
-        if hi_val is not None:
-            in_bracket = in_bracket & (v <= F.lit(hi_val))
-        part = df.filter(in_bracket)
-        slack = margin * inside / accuracy
-        q_lo = max(0.0, (lo_rank - below - slack) / inside)
-        q_hi = min(1.0, (hi_rank - below + slack) / inside)
-        a, b = part.agg(F.percentile_approx(v, [q_lo, q_hi], accuracy)).first()[0]
-        counts = part.agg(F.count_if(v < F.lit(a)).alias("lt"),
-                          F.count_if((v >= F.lit(a)) & (v <= F.lit(b))).alias("in")).first()
-        new_below, new_inside = below + counts["lt"], counts["in"]
-        if new_below <= lo_rank and new_below + new_inside > hi_rank and new_inside < inside:
-            lo_val, hi_val, below, inside = a, b, new_below, new_inside
-        elif margin >= accuracy:
-            break
-        else:
-            margin *= 4
-    cond = v.isNotNull()
-    if lo_val is not None:
-        cond = cond & (v >= F.lit(lo_val))
-    if hi_val is not None:
-        cond = cond & (v <= F.lit(hi_val))
-    # Gather distinct values with their counts: heavy ties stay one record each.
-    pairs = sorted((r[0], r[1]) for r in df.filter(cond).groupBy(v).count().collect())
-    out, seen, i = [], below, 0
-    for r in sorted(ranks):
-        while seen + pairs[i][1] <= r:
-            seen += pairs[i][1]
-            i += 1
-        out.append(pairs[i][0])
-    return [out[sorted(ranks).index(r)] for r in ranks]
+def _at_ranks(values: DataFrame, ranks: list[int]) -> list[float]:
+    """The values at the given 0-based ranks of ``values``: distinct ``v``, each with its number of rows ``n``."""
+    ordered = checkpointed(values.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    sizes = sorted(ordered.groupBy("part").agg(F.sum("n")).collect())
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    out = []
+    for rank in ranks:
+        below = 0
+        for part, size in sizes:
+            if rank < below + size:
+                break
+            below += size
+        reached = ordered.filter(F.col("part") == part).withColumn("upto", running).filter(F.col("upto") > rank - below)
+        out.append(reached.agg(F.min("v")).first()[0])
+    return out
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, accuracy: int = DEFAULT_ACCURACY,
-                   gather_limit: int = DEFAULT_GATHER_LIMIT, total: int | None = None) -> float | None:
+                   total: int | None = None) -> float | None:
     """The ``q`` quantile of a column with linear interpolation between order statistics.
 
     Equal to numpy's default ``percentile`` (and Spark's exact ``percentile``):
@@ -73,17 +45,25 @@ def exact_quantile(df: DataFrame, column: str, q: float, accuracy: int = DEFAULT
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
-    n = total if total is not None else df.filter(F.col(column).isNotNull()).count()
+    v = F.col(column)
+    n = total if total is not None else df.filter(v.isNotNull()).count()
     if n == 0:
         return None
     pos = q * (n - 1)
     k = int(math.floor(pos))
-    frac = pos - k
     ranks = [k] if k + 1 >= n else [k, k + 1]
-    vals = _order_stats(df, column, ranks, n, accuracy, gather_limit)
-    if len(vals) == 1:
-        return float(vals[0])
-    return float(vals[0] + frac * (vals[1] - vals[0]))
+    # The sketch's rank error is at most n / accuracy, so the bracket reaches twice that far to both sides.
+    share = [max(0.0, ranks[0] / n - 2 / accuracy), min(1.0, (ranks[-1] + 1) / n + 2 / accuracy)]
+    low, high = df.agg(F.percentile_approx(v, share, accuracy)).first()[0]
+    if low == high:
+        return float(low)
+    inside = v.between(low, high)
+    below, held = df.agg(F.count_if(v < low), F.count_if(inside)).first()
+    if not below <= ranks[0] <= ranks[-1] < below + held:
+        inside, below = v.isNotNull(), 0
+    counts = df.filter(inside).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    found = _at_ranks(counts, [r - below for r in ranks])
+    return float(found[0] + (pos - k) * (found[-1] - found[0]))
 
 
 def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = DEFAULT_ACCURACY) -> float | None:

@@ -2,12 +2,14 @@
 
 Each step is a built-in expression evaluated inside the scan's generated
 code.  The only data the driver sees is the one-hot vocabulary: the distinct
-values of the categorical columns, gathered by one grouped pass and capped so
-that a column of free text raises an error instead of building a huge plan.
+values of the categorical columns, gathered by one grouped pass.  It is no
+longer than one output row, which has a flag for every one of them, and enters
+the plan as a single constant.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,8 +20,6 @@ from pyspark.sql import types as T
 from vetting.functions.columns import qcol
 from vetting.functions.parsing import days_until, strict_date, strict_double
 
-DEFAULT_VOCABULARY_CAP = 10_000
-
 
 def coerce_numeric(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
     """The given text columns as doubles; anything but a plain decimal becomes NULL."""
@@ -54,12 +54,12 @@ class Flag:
     name: str
 
 
-def vocabulary(df: DataFrame, columns: list[str], cap: int = DEFAULT_VOCABULARY_CAP) -> list[Flag]:
+def vocabulary(df: DataFrame, columns: list[str]) -> list[Flag]:
     """Every distinct non-NULL value of the categorical columns, as flags sorted by name.
 
     One unpivot and one grouping with partial aggregation; only the distinct
-    (column, value) pairs reach the driver, and more than ``cap`` of them
-    raise an error.  Values compare exactly, so 'ACTIVE' and 'active' are two flags.
+    (column, value) pairs reach the driver.  Values compare exactly, so
+    'ACTIVE' and 'active' are two flags.
     """
     if not columns:
         return []
@@ -67,19 +67,25 @@ def vocabulary(df: DataFrame, columns: list[str], cap: int = DEFAULT_VOCABULARY_
                       for i, c in enumerate(columns)])
     distinct = (df.select(F.explode(pairs).alias("p")).select("p.i", "p.v")
                 .filter(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("_")))
-    rows = distinct.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"more than {cap} distinct categorical values; raise the cap or drop a column")
-    flags = [Flag(columns[r.i], r.v, f"{columns[r.i]}_{r.v}") for r in rows]
+    flags = [Flag(columns[r.i], r.v, f"{columns[r.i]}_{r.v}") for r in distinct.collect()]
     names = [f.name for f in flags]
     if len(set(names)) != len(names):
         raise ValueError("two one-hot flags would share a name")
     return sorted(flags, key=lambda f: f.name)
 
 
-def flag_column(f: Flag) -> Column:
-    """True when the row's value equals the flag's value; NULL gives false."""
-    return F.coalesce(qcol(f.column).cast("string") == F.lit(f.value), F.lit(False))
+def _constant(values: list, dtype: str) -> Column:
+    """A list of any length as one constant, where an expression per element would swell the plan."""
+    return F.from_json(F.lit(json.dumps(values)), dtype)
+
+
+def flag_values(flags: list[Flag]) -> Column:
+    """``array<boolean>`` in the order of ``flags``: true where the row's value equals the flag's; NULL gives false."""
+    columns = list(dict.fromkeys(f.column for f in flags))
+    place = {c: i for i, c in enumerate(columns)}
+    table = _constant([{"i": place[f.column], "v": f.value} for f in flags], "array<struct<i:int,v:string>>")
+    own = F.array(*[qcol(c).cast("string") for c in columns])
+    return F.transform(table, lambda f: F.coalesce(F.get(own, f["i"]) == f["v"], F.lit(False)))
 
 
 def one_hot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
@@ -93,9 +99,8 @@ def one_hot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
     kept = [qcol(c) for c in (keep or [])]
     if not flags:
         return df.select(*kept, F.create_map().cast("map<string,boolean>").alias("flags"))
-    keys = F.array(*[F.lit(f.name) for f in flags])
-    values = F.array(*[flag_column(f) for f in flags])
-    return df.select(*kept, F.map_from_arrays(keys, values).alias("flags"))
+    keys = _constant([f.name for f in flags], "array<string>")
+    return df.select(*kept, F.map_from_arrays(keys, flag_values(flags)).alias("flags"))
 
 
 @dataclass(frozen=True)
@@ -127,8 +132,9 @@ def assemble_features(df: DataFrame, spec: FeatureSpec, as_of: datetime | str,
         parts.append(F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v))
     for c in spec.dates:
         parts.append(F.coalesce(days_until(strict_date(qcol(c)), as_of).cast("double"), F.lit(0.0)))
-    for f in flags:
-        parts.append(flag_column(f).cast("double"))
+    vector = F.array(*parts).cast("array<double>")
+    if flags:
+        vector = F.concat(vector, flag_values(flags).cast("array<double>"))
     names = list(spec.numeric) + list(spec.numeric_text) + list(spec.dates) + [f.name for f in flags]
     kept = [qcol(c) for c in (keep or [])]
-    return df.select(*kept, F.array(*parts).alias(output)), names
+    return df.select(*kept, vector.alias(output)), names

@@ -55,13 +55,12 @@ def average_path_length(n) -> np.ndarray:
     return out
 
 
-def feature_vector(columns: list[str]) -> list[Column]:
-    """Feature columns as doubles, NULL and NaN read as 0."""
-    out = []
-    for i, c in enumerate(columns):
-        v = qcol(c).cast("double")
-        out.append(F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v).alias(f"_f{i}"))
-    return out
+def feature_vector(features: list[str], vector: str | None = None) -> Column:
+    """The features as one ``array<double>``, NULL and NaN read as 0; ``vector`` names a column that holds it already."""
+    if vector:
+        return qcol(vector)
+    values = [qcol(c).cast("double") for c in features]
+    return F.array(*[F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v) for v in values])
 
 
 def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
@@ -109,7 +108,7 @@ class IsolationForestModel:
     contamination: float
     seed: int
     offset: float | None = None
-    feature_names: list[str] | None = None
+    vector: str | None = None
     _packed: dict = field(default=None, repr=False)
 
     # -- scoring -------------------------------------------------------------
@@ -136,10 +135,12 @@ class IsolationForestModel:
         packed = spark.sparkContext.broadcast(self._pack())
 
         @F.pandas_udf(T.DoubleType())
-        def mean_path(*cols: pd.Series) -> pd.Series:
+        def mean_path(vectors: pd.Series) -> pd.Series:
             p = packed.value
-            X = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-            n = X.shape[0]
+            n = len(vectors)
+            if not n:
+                return pd.Series([], dtype=float)
+            X = np.stack(vectors)
             node = np.broadcast_to(p["roots"], (n, p["roots"].size)).copy()
             rows = np.arange(n)[:, None]
             for _ in range(p["max_depth"]):
@@ -157,8 +158,7 @@ class IsolationForestModel:
     def path_lengths(self, df: DataFrame) -> DataFrame:
         """Adds ``mean_path_length`` over the trees."""
         udf = self._path_udf(df.sparkSession)
-        vec = feature_vector(self.features)
-        return df.withColumn("mean_path_length", udf(*vec))
+        return df.withColumn("mean_path_length", udf(feature_vector(self.features, self.vector)))
 
     def raw_scores(self, df: DataFrame) -> DataFrame:
         """Adds ``mean_path_length`` and ``raw_score`` = -(2 ** (-mean path length / c(m)))."""
@@ -193,7 +193,7 @@ class IsolationForestModel:
         """Nodes as Parquet and parameters as JSON under ``path`` (which must not exist yet)."""
         base = path.rstrip("/")
         spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{base}/nodes")
-        meta = {"features": self.features, "feature_names": self.feature_names or self.features,
+        meta = {"features": self.features, "vector": self.vector,
                 "sample_size": self.sample_size, "n_trees": self.n_trees,
                 "contamination": self.contamination, "seed": self.seed, "offset": self.offset}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("errorifexists").text(
@@ -206,27 +206,35 @@ class IsolationForestModel:
         nodes = spark.read.parquet(f"{base}/nodes").toPandas()
         return cls(nodes=nodes, features=meta["features"], sample_size=meta["sample_size"],
                    n_trees=meta["n_trees"], contamination=meta["contamination"], seed=meta["seed"],
-                   offset=meta["offset"], feature_names=meta.get("feature_names"))
+                   offset=meta["offset"], vector=meta["vector"])
 
 
 @dataclass
 class IsolationForest:
-    """Estimator: ``fit(df)`` returns an :class:`IsolationForestModel` with its offset set."""
+    """Estimator: ``fit(df)`` returns an :class:`IsolationForestModel` with its offset set.
+
+    ``key`` tells rows apart, so that equal rows are drawn independently.  The
+    features are columns of their own or, if ``vector`` is given, the elements
+    of that ``array<double>`` column, named by ``features``.
+    """
 
     features: list[str]
+    key: list[str]
     n_trees: int = 100
     sample_size: int = 256
     contamination: float = 0.01
     seed: int = 42
-    key: list[str] | None = None
     exact_offset: bool = True
-    feature_names: list[str] | None = None
+    vector: str | None = None
+
+    def __post_init__(self) -> None:
+        if not self.key:
+            raise ValueError("an isolation forest needs key columns to draw its samples")
 
     def _pool(self, df: DataFrame, rows: int, m: int) -> DataFrame:
         """The ``min(rows, trees * m)`` rows with the smallest seeded key hashes, with their features."""
-        keys = list(self.key or [])
-        base = df.select(*feature_vector(self.features), *[qcol(k).alias(f"_k{j}") for j, k in enumerate(keys)])
-        key_cols = [F.col(f"_k{j}") for j in range(len(keys))] or [F.col(f"_f{i}") for i in range(len(self.features))]
+        base = df.select(feature_vector(self.features, self.vector).alias("_v"), *[qcol(k).alias(f"_k{j}") for j, k in enumerate(self.key)])
+        key_cols = [F.col(f"_k{j}") for j in range(len(self.key))]
         hashed = base.withColumn("_h", F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *key_cols), 11))
         pool_size = min(rows, self.n_trees * m)
         if pool_size >= rows:
@@ -250,20 +258,19 @@ class IsolationForest:
         m = min(self.sample_size, rows)
         max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
         pool = self._pool(df, rows, m)
-        d = len(self.features)
         # The pool is bounded (trees * m rows), so giving every pool row one draw per tree stays bounded.
         draws = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree_id"))
         draws = draws.withColumn(
             "_g", F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.col("tree_id"), F.col("_h")), 11))
         candidates = self._candidates(draws, min(rows, self.n_trees * m), m)
         ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_g", "_h")))
-        sample = ranked.filter(F.col("_r") <= m).select("tree_id", "_g", *[f"_f{i}" for i in range(d)])
+        sample = ranked.filter(F.col("_r") <= m).select("tree_id", "_g", "_v")
         seed = self.seed
 
         def grow_one(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values("_g", kind="mergesort")
             tree_id = int(pdf["tree_id"].iloc[0])
-            X = pdf[[f"_f{i}" for i in range(d)]].to_numpy(dtype=np.float64)
+            X = np.stack(pdf["_v"])
             rng = np.random.default_rng([seed, tree_id])
             out = pd.DataFrame(grow_tree(X, rng, max_depth),
                                columns=["node_id", "feature", "threshold", "left_child", "right_child", "size", "depth"])
@@ -273,8 +280,7 @@ class IsolationForest:
 
         nodes = sample.groupBy("tree_id").applyInPandas(grow_one, NODE_SCHEMA).toPandas()
         return IsolationForestModel(nodes=nodes, features=list(self.features), sample_size=m, n_trees=self.n_trees,
-                                    contamination=self.contamination, seed=self.seed,
-                                    feature_names=list(self.feature_names or self.features))
+                                    contamination=self.contamination, seed=self.seed, vector=self.vector)
 
     def _candidates(self, draws: DataFrame, pool_size: int, m: int) -> DataFrame:
         """Draws that can be among a tree's ``m`` smallest: those under a hash threshold.
@@ -298,23 +304,23 @@ class IsolationForest:
             return exact_quantile(raw, "raw_score", self.contamination, total=rows)
         return approx_quantile(raw, "raw_score", self.contamination)
 
-    def fit(self, df: DataFrame, rows: int | None = None) -> IsolationForestModel:
-        rows = df.count() if rows is None else rows
+    def fit(self, df: DataFrame) -> IsolationForestModel:
+        rows = df.count()
         model = self.grow(df, rows)
-        raw = model.raw_scores(df.select(*[qcol(c) for c in self.features])).select("raw_score")
-        model.offset = self.offset_of(checkpointed(raw), rows)
+        model.offset = self.offset_of(checkpointed(model.raw_scores(df).select("raw_score")), rows)
         return model
 
 
 def fit_and_score(df: DataFrame, forest: IsolationForest) -> tuple[IsolationForestModel, DataFrame]:
     """Fit on ``df`` and score the same rows.
 
-    Only the training scores (one double per row) are checkpointed, for the
-    quantile passes that find the offset; the returned rows are scored again
-    when consumed.  Re-scoring is vectorised CPU work, far cheaper at scale
-    than writing every input column a second time.  Returns the model and
-    every input column plus ``mean_path_length``, ``raw_score``,
-    ``anomaly_score`` and ``anomaly``.
+    Every row is scored once and checkpointed with its raw score, which serves
+    both the offset and the returned rows.  Returns the model and every input
+    column plus ``mean_path_length``, ``raw_score``, ``anomaly_score`` and
+    ``anomaly``.
     """
-    model = forest.fit(df)
-    return model, model.label(model.raw_scores(df))
+    rows = df.count()
+    model = forest.grow(df, rows)
+    scored = checkpointed(model.raw_scores(df))
+    model.offset = forest.offset_of(scored, rows)
+    return model, model.label(scored)

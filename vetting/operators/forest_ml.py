@@ -1,18 +1,19 @@
 """The isolation forest as a ``pyspark.ml`` Estimator and Model, so it can sit in a Pipeline.
 
-``IsolationForestDetector(inputCols=[...]).fit(df)`` returns an
+``IsolationForestDetector(inputCols=[...], keyCols=[...]).fit(df)`` returns an
 :class:`IsolationForestDetectorModel` whose ``transform`` adds
 ``anomaly_score`` and ``anomaly``.  Models save and load with the usual
-``model.write().save(path)`` and ``IsolationForestDetectorModel.load(path)``:
-the node table as Parquet and the parameters, feature order and offset as JSON.
+``model.write().save(path)`` and ``IsolationForestDetectorModel.load(path)``,
+alone or in a ``PipelineModel``: every parameter in the metadata of
+``pyspark.ml``, and the forest with its offset in a folder beside it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 
 from vetting.operators.forest import IsolationForest, IsolationForestModel
 
@@ -20,7 +21,7 @@ from vetting.operators.forest import IsolationForest, IsolationForestModel
 class _ForestParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "numeric feature columns; NULL and NaN read as 0",
                       typeConverter=TypeConverters.toListString)
-    keyCols = Param(Params._dummy(), "keyCols", "columns whose seeded hash draws the samples (default: the features)",
+    keyCols = Param(Params._dummy(), "keyCols", "columns that tell rows apart; their seeded hash draws the samples",
                     typeConverter=TypeConverters.toListString)
     numTrees = Param(Params._dummy(), "numTrees", "number of trees", typeConverter=TypeConverters.toInt)
     sampleSize = Param(Params._dummy(), "sampleSize", "rows per tree, at most", typeConverter=TypeConverters.toInt)
@@ -32,39 +33,28 @@ class _ForestParams(Params):
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(keyCols=[], numTrees=100, sampleSize=256, contamination=0.01, seed=42, exactOffset=True)
+        self._setDefault(numTrees=100, sampleSize=256, contamination=0.01, seed=42, exactOffset=True)
 
 
 class IsolationForestDetector(Estimator, _ForestParams):
-    def __init__(self, *, inputCols: list[str] | None = None, keyCols: list[str] | None = None,
-                 numTrees: int = 100, sampleSize: int = 256, contamination: float = 0.01, seed: int = 42,
-                 exactOffset: bool = True) -> None:
+    def __init__(self, *, inputCols: list[str], keyCols: list[str], numTrees: int = 100, sampleSize: int = 256,
+                 contamination: float = 0.01, seed: int = 42, exactOffset: bool = True) -> None:
         super().__init__()
-        kwargs = {"numTrees": numTrees, "sampleSize": sampleSize, "contamination": contamination, "seed": seed,
-                  "exactOffset": exactOffset}
-        if inputCols is not None:
-            kwargs["inputCols"] = inputCols
-        if keyCols is not None:
-            kwargs["keyCols"] = keyCols
-        self._set(**kwargs)
+        self._set(inputCols=inputCols, keyCols=keyCols, numTrees=numTrees, sampleSize=sampleSize,
+                  contamination=contamination, seed=seed, exactOffset=exactOffset)
 
     def _fit(self, dataset: DataFrame) -> IsolationForestDetectorModel:
         forest = IsolationForest(
-            self.getOrDefault(self.inputCols), n_trees=self.getOrDefault(self.numTrees),
+            self.getOrDefault(self.inputCols), self.getOrDefault(self.keyCols), n_trees=self.getOrDefault(self.numTrees),
             sample_size=self.getOrDefault(self.sampleSize), contamination=self.getOrDefault(self.contamination),
-            seed=self.getOrDefault(self.seed), key=self.getOrDefault(self.keyCols) or None,
-            exact_offset=self.getOrDefault(self.exactOffset))
-        model = IsolationForestDetectorModel(forest.fit(dataset))
-        return self._copyValues(model)
+            seed=self.getOrDefault(self.seed), exact_offset=self.getOrDefault(self.exactOffset))
+        return self._copyValues(IsolationForestDetectorModel(forest.fit(dataset)))
 
 
 class IsolationForestDetectorModel(Model, _ForestParams, MLWritable, MLReadable):
-    def __init__(self, forest: IsolationForestModel | None = None) -> None:
+    def __init__(self, forest: IsolationForestModel) -> None:
         super().__init__()
         self.forest = forest
-        if forest is not None:
-            self._set(inputCols=list(forest.features), numTrees=forest.n_trees, contamination=forest.contamination,
-                      seed=forest.seed)
 
     @property
     def offset(self) -> float | None:
@@ -87,10 +77,14 @@ class _ModelWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
-        self.instance.forest.save(self.sparkSession, path)
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
+        self.instance.forest.save(self.sparkSession, f"{path}/forest")
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> IsolationForestDetectorModel:
-        spark = self.sparkSession or SparkSession.getActiveSession()
-        return IsolationForestDetectorModel(IsolationForestModel.load(spark, path))
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = IsolationForestDetectorModel(IsolationForestModel.load(self.sparkSession, f"{path}/forest"))
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model

@@ -24,9 +24,9 @@ EXTRACT_ROWS = 10_000
 
 
 def account_forest(exact_offset: bool = True, features: list[str] | None = None,
-                   feature_names: list[str] | None = None) -> IsolationForest:
-    return IsolationForest(features or NUMERIC, n_trees=100, sample_size=256, contamination=CONTAMINATION,
-                           seed=SEED, key=[ACCOUNT_KEY], exact_offset=exact_offset, feature_names=feature_names)
+                   vector: str | None = None) -> IsolationForest:
+    return IsolationForest(features or NUMERIC, [ACCOUNT_KEY], n_trees=100, sample_size=256,
+                           contamination=CONTAMINATION, seed=SEED, exact_offset=exact_offset, vector=vector)
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ def _detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*df.columns, "anomaly_score", "anomaly")
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account with its anomaly score and label; the scored rows are also written as CSV."""
+def detect_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every account with its anomaly score and label; the scored rows are also written as CSV to ``output``."""
     scored = _detect(spark, data_dir)
-    write_csv(scored, work_dir(spark, "scored_accounts"))
+    write_csv(scored, output or work_dir(spark, "scored_accounts"))
     return scored
 
 
@@ -72,15 +72,12 @@ def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         ACCOUNT_KEY, "account_name", "annual_revenue_usd", "anomaly_score", "anomaly")
 
 
-def train_account_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble the wide feature matrix, fit the forest, save it, and describe each tree."""
+def train_account_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Assemble the wide feature matrix, fit the forest, save it to ``output``, and describe each tree."""
     df = accounts(spark, data_dir)
     vectors, names = ft.assemble_features(df, ACCOUNT_FEATURES, AS_OF, keep=[ACCOUNT_KEY])
-    # Flag names can differ only in case, which Spark column names cannot, so columns are positional.
-    positional = [f"x{i}" for i in range(len(names))]
-    matrix = vectors.select(ACCOUNT_KEY, *[F.col("features")[i].alias(p) for i, p in enumerate(positional)])
-    model = account_forest(features=positional, feature_names=names).fit(matrix)
-    model.save(spark, work_dir(spark, "account_forest"))
+    model = account_forest(features=names, vector="features").fit(vectors)
+    model.save(spark, output or work_dir(spark, "account_forest"))
     return model.tree_summary(spark).select(
         "tree_id", "sample_size", "node_count", "max_depth", F.lit(len(names)).alias("feature_count"))
 
