@@ -2,6 +2,7 @@
 
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from vetting.operators import reconcile as rc
 from vetting.operators.tally import align, align_by_name, set_summary
@@ -62,6 +63,32 @@ def test_numeric_pairs_widen_and_text_pairs_compare_as_text(spark):
     assert (s.a_minus_b, s.b_minus_a) == (0, 0)
 
 
+@pytest.mark.parametrize("number, other, other_type, equal", [
+    (1e-13, "0", "string", False), (1e-13, "0.0000000000001", "string", True),
+    (0.1234567890123456, "0.1234567890123456", "string", True), (-1.25e10, "-12500000000", "string", True),
+    (1234567890.5, "1234567890.5", "string", True), (-0.0, "0", "string", True), (100.0, "100", "string", True),
+    (9007199254740992.0, 9007199254740993, "bigint", False), (9007199254740992.0, 9007199254740992, "bigint", True),
+])
+def test_doubles_compare_by_all_their_digits(spark, number, other, other_type, equal):
+    a = spark.createDataFrame([(number,)], "v double")
+    b = spark.createDataFrame([(other,)], f"v {other_type}")
+    assert set_summary(align(a, ["v"], b, ["v"])).first().a_minus_b == (0 if equal else 1)
+
+
+def test_decimals_and_doubles_compare_as_numbers(spark):
+    a = spark.sql("SELECT * FROM VALUES (CAST(1.50 AS DECIMAL(9,2))), (CAST(20 AS DECIMAL(9,2))), (CAST(0.05 AS DECIMAL(9,2))) AS t(v)")
+    b = spark.createDataFrame([(1.5,), (20.0,), (0.05,)], "v double")
+    assert set_summary(align(a, ["v"], b, ["v"])).first().a_minus_b == 0
+
+
+def test_equal_rows_are_split_when_numbered(spark):
+    df = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 2 = 0, 7, CAST(id AS INT)) AS k")
+    numbered = rc.number_rows(df, ["k"]).selectExpr("k", "_pos").collect()
+    assert sorted(r._pos for r in numbered) == list(range(1, 40_001))
+    held = df.withColumn("_tie", F.rand(1)).repartitionByRange(8, "k", "_tie").groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in held.collect()) < 10_000
+
+
 def test_unequal_column_lists_are_an_error(spark):
     a = spark.createDataFrame([(1, "a")], SCHEMA)
     with pytest.raises(ValueError):

@@ -1,54 +1,57 @@
 """Range lookup: which band (an inclusive [low, high] interval) holds each value.
 
 Spark has no range join, and a join on ``value BETWEEN low AND high`` runs
-as a nested loop.  Instead each band is split over fixed-width buckets of
-the value axis, values are bucketed the same way, and the two meet in an
-equi-join on the bucket followed by the range test.  The band side is
-broadcast only when its exploded row count is measured to be under
-``broadcast_limit``; larger band tables are joined by shuffle.  A value in
-no band gets NULL; a value in overlapping bands gets the band whose low
-bound is greatest (ties: the greatest label), so every input row yields
-exactly one output row.
+as a nested loop.  Instead each band lies in buckets as wide as itself: its
+level is the power of two next above its own width, so it touches at most two
+buckets of that level, and a very wide band does not widen the buckets of the
+narrow ones.  Each distinct value is looked up once per level in an equi-join,
+and the rows then find their value's band.  Spark chooses both joins from
+measured sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetting.functions.columns import qcol
 
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-DEFAULT_BUCKETS_PER_BAND = 4
+#: Buckets are no narrower than 2 ** -50 and than the 2 ** -50th part of a band's bounds, which doubles still tell apart.
+FINEST_LEVEL = -50
 
 
-def _bucket(value, width: float):
-    return F.floor(value.cast("double") / F.lit(width)).cast("long")
+def _level(low: Column, high: Column) -> Column:
+    """Exponent of the bucket width for a band; greatest() passes over the NULL logarithm of a zero."""
+    reach = F.greatest(F.abs(low), F.abs(high)).cast("double")
+    return F.greatest(F.ceil(F.log2((high - low).cast("double"))), F.ceil(F.log2(reach)) + FINEST_LEVEL,
+                      F.lit(FINEST_LEVEL).cast("long"))
+
+
+def _bucket(value: Column, level: Column) -> Column:
+    return F.floor(value.cast("double") / F.pow(F.lit(2.0), level))
 
 
 def assign_bands(values: DataFrame, value_col: str, bands: DataFrame, low_col: str, high_col: str,
-                 label_col: str, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Every row of ``values`` with ``band``, the label of the band holding ``value_col`` (or NULL)."""
-    stats = bands.agg(F.count(F.lit(1)).alias("n"), F.min(qcol(low_col)).alias("lo"),
-                      F.max(qcol(high_col)).alias("hi"),
-                      F.max(qcol(high_col) - qcol(low_col)).alias("widest")).first()
-    band_type = dict(bands.dtypes)[label_col]
-    if not stats["n"]:
-        return values.withColumn("band", F.lit(None).cast(band_type))
-    # Bucket width: about DEFAULT_BUCKETS_PER_BAND buckets across the widest band, so no band explodes much.
-    width = max(float(stats["widest"] or 0) / DEFAULT_BUCKETS_PER_BAND, 1e-9)
-    spans = bands.select(
-        qcol(low_col).alias("_low"), qcol(high_col).alias("_high"), qcol(label_col).alias("_label"),
-        F.explode(F.sequence(_bucket(qcol(low_col), width), _bucket(qcol(high_col), width))).alias("_bucket"))
-    # One row per bucket with the bands that touch it, so the join yields one row per value.
-    candidates = spans.groupBy("_bucket").agg(F.collect_list(F.struct("_low", "_high", "_label")).alias("_cands"))
-    bucket_rows = candidates.count()
-    side = F.broadcast(candidates) if bucket_rows <= broadcast_limit else candidates
-    v = qcol(value_col)
-    joined = values.withColumn("_bucket", _bucket(v, width)).join(side, "_bucket", "left")
-    hits = F.filter(F.col("_cands"), lambda b: (v >= b["_low"]) & (v <= b["_high"]))
-    best = F.array_max(F.transform(hits, lambda b: F.struct(b["_low"].alias("l"), b["_label"].alias("label"))))
-    return joined.select(*[qcol(c) for c in values.columns], best["label"].alias("band"))
+                 label_col: str) -> DataFrame:
+    """Every row of ``values`` with ``band``, the label of the band holding ``value_col``.
+
+    A value in no band gets NULL; a value in overlapping bands gets the band
+    whose low bound is greatest (ties: the greatest label), so every input row
+    yields exactly one output row.  Bands without a bound hold nothing.
+    """
+    low, high, level = F.col("_low"), F.col("_high"), F.col("_level")
+    spans = (bands.select(qcol(low_col).alias("_low"), qcol(high_col).alias("_high"), qcol(label_col).alias("_label"))
+             .filter(low <= high).withColumn("_level", _level(low, high)))
+    placed = spans.withColumn("_bucket", F.explode(F.array_distinct(F.array(_bucket(low, level), _bucket(high, level)))))
+    # At most one level per binary exponent of a double.
+    levels = [r[0] for r in spans.select("_level").distinct().collect()]
+    wanted = values.select(qcol(value_col).alias("_value")).filter("_value is not null").distinct().withColumn(
+        "_level", F.explode(F.array(*[F.lit(x) for x in levels]).cast("array<bigint>")))
+    hits = (wanted.withColumn("_bucket", _bucket(F.col("_value"), level)).join(placed, ["_level", "_bucket"])
+            .filter(F.col("_value").between(low, high)))
+    best = hits.groupBy("_value").agg(F.max(F.struct("_low", "_label")).alias("_best"))
+    return (values.join(best, qcol(value_col) == F.col("_value"), "left")
+            .select(*[qcol(c) for c in values.columns], F.col("_best._label").alias("band")))
 
 
 def band_report(values: DataFrame, value_col: str, banded: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from vetting.functions.columns import qcol
 from vetting.functions.timestamps import ts_literal
 from vetting.functions.verdicts import PASS, FAIL, verdict
 from vetting.session import checkpointed
-from vetting.operators.tally import AlignedPair, only_in_source, set_summary
+from vetting.operators.tally import N_A, N_B, AlignedPair, only_in_source, set_summary, tally
 
 RESULT_COLUMNS = [
     "source", "target", "a_minus_b", "a_minus_b_result", "b_minus_a", "b_minus_a_result",
@@ -53,13 +53,10 @@ def source_minus_target(pair: AlignedPair) -> DataFrame:
 
 def record_count_check(pair: AlignedPair) -> DataFrame:
     """Distinct row counts of both sides and 'PASS' when they are equal."""
-    s = set_summary(pair)
-    return s.select(
-        F.col("distinct_a").alias("source_distinct"),
-        F.col("distinct_b").alias("target_distinct"),
-        F.when(F.col("distinct_a") == F.col("distinct_b"), F.lit(PASS)).otherwise(F.lit(FAIL))
-        .alias("record_count_check"),
-    )
+    counts = tally(pair).agg(F.count_if(F.col(N_A) > 0).alias("source_distinct"),
+                             F.count_if(F.col(N_B) > 0).alias("target_distinct"))
+    same = F.col("source_distinct") == F.col("target_distinct")
+    return counts.select("*", F.when(same, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("record_count_check"))
 
 
 POSITION = "_pos"
@@ -74,7 +71,8 @@ def number_rows(df: DataFrame, order_cols: list[str], group_col: str | None = No
     number, and a tiny table of partition sizes (one row per partition) gives
     each partition its offset.  The sorted data is checkpointed first: range
     bounds come from a sample, and freezing them keeps positions stable if a
-    task is re-run after an executor is lost.
+    task is re-run after an executor is lost.  A random last sort key lets the
+    range partitioning split rows that are equal in ``order_cols``.
 
     With ``group_col``, positions restart at 1 for each value of that column
     (used to number several tables in one sort); a partition may then hold
@@ -82,7 +80,7 @@ def number_rows(df: DataFrame, order_cols: list[str], group_col: str | None = No
     """
     groups = [group_col] if group_col else []
     keys = groups + list(order_cols)
-    ordered = df.orderBy(*[qcol(c).asc_nulls_first() for c in keys])
+    ordered = df.withColumn("_tie", F.rand(1)).orderBy(*[qcol(c).asc_nulls_first() for c in keys], "_tie").drop("_tie")
     ordered = checkpointed(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

@@ -59,21 +59,16 @@ class Warehouse:
         return self._keys()
 
     def table(self, schema: str | None, table: str) -> DataFrame:
-        """The table named ``schema.table``; a missing schema matches a table name that is unique."""
+        """The table named ``schema.table``; only without a schema is a table found by its name alone, if that is unique."""
         if table is None or not str(table).strip():
             raise ValueError("a table name is required")
-        t = table.strip().lower()
-        if schema is not None and str(schema).strip():
-            key = (schema.strip().lower(), t)
-            if key in self._keys():
-                return self._get(key)
-        matches = [k for k in self._keys() if k[1] == t]
-        if len(matches) == 1:
-            return self._get(matches[0])
-        where = f"{schema}.{table}" if schema else table
+        s, t = (schema or "").strip().lower(), table.strip().lower()
+        matches = [k for k in self._keys() if k[1] == t and s in ("", k[0])]
         if not matches:
-            raise KeyError(f"no table {where!r} in the warehouse")
-        raise KeyError(f"table name {table!r} is ambiguous; give its schema")
+            raise KeyError(f"no table {label(schema, table)!r} in the warehouse")
+        if len(matches) > 1:
+            raise KeyError(f"table name {table!r} is ambiguous; give its schema")
+        return self._get(matches[0])
 
     def register(self, spark: SparkSession) -> None:
         """Expose every table read from files as a view ``schema.table`` in the session catalog.
