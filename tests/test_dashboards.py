@@ -120,6 +120,40 @@ def test_cells_strip_tags_decode_entities_and_keep_inner_newlines(spark):
     assert rows[0] == [htmllib.unescape(x) if x != "é中&lt;" else x for x in rows[0]]
 
 
+def test_only_the_table_inside_the_crosstab_element_counts(spark):
+    # Made-up pages for the test.
+    table = '<table class="tabTable">{}</table>'
+    body = table.format("<tbody><tr><td>{}</td></tr></tbody>")
+    pages = [
+        '<div class="tabCrosstab"><div>menu</div></div>' + body.format("outside"),
+        '<div class="tabCrosstab">' + table.format("<thead><tr><td>h</td></tr></thead>") + body.format("second") + "</div>",
+        '<div class="tabCrosstab"><div><div>x</div></div>' + body.format("caf&eacute; &euro;5 &nosuch; &lt;b&gt;") + "</div>",
+    ]
+    df = spark.createDataFrame([(i, "u", 0, p) for i, p in enumerate(pages)], "page_id bigint, url string, sheet_index int, html string")
+    assert [(r.page_id, r.cells) for r in db.extract_crosstabs(df).collect()] == [(2, ["café €5 &nosuch; <b>"])]
+
+
+def test_regressions_match_a_plain_percentile(spark, sf001):
+    from datetime import timedelta
+
+    loads = spark.read.parquet(f"{sf001}/page_loads.parquet")
+    days = {}
+    for r in loads.dropDuplicates(["capture_id"]).select("url", "captured_at", "navigation").collect():
+        if r.navigation and (r.navigation.load_event_end or 0) > 0:
+            days.setdefault((r.url, r.captured_at.date()), []).append(r.navigation.load_event_end - r.navigation.start_time)
+
+    def p95(values):
+        return sorted(values)[-(-len(values) * 95 // 100) - 1]
+
+    want = {}
+    for (url, day), own in days.items():
+        before = [v for i in range(1, 8) for v in days.get((url, day - timedelta(days=i)), [])]
+        if before and p95(own) > 1.2 * p95(before):
+            want[url, day] = (len(own), p95(own), len(before), p95(before))
+    got = {(r.url, r.day): tuple(r)[2:] for r in db.load_time_regressions(loads, factor=1.2).collect()}
+    assert got == want and got
+
+
 def test_export_writes_latest_capture_per_sheet_with_csv_quoting(spark, scratch):
     from datetime import datetime
 

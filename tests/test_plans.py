@@ -46,12 +46,13 @@ def test_reconciliation_shuffles_twice_with_partial_aggregation(spark, sf0001):
     assert p.count("partial_sum") >= 1 and "partial_max" in p
 
 
-def test_crosstab_export_needs_no_join(spark, sf0001):
+def test_latest_pages_are_chosen_without_their_html(spark, sf0001):
     from vetting.operators.dashboards import latest_pages
 
     pages = spark.read.parquet(f"{sf0001}/crosstab_pages.parquet")
     p = static_plan(spark, lambda: latest_pages(pages))
-    assert "Join" not in p and p.count("Exchange") == 1
+    scans = [line for line in p.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and sum("html" in scan for scan in scans) == 1
 
 
 def test_band_lookup_avoids_nested_loops(spark, sf0001):

@@ -49,8 +49,9 @@ def test_running_checks_survive_restarts(spark, sf001, run):
     sc.duplicate_check_stream(table_stream(spark, str(landing), 1), ["empno"], str(run / "keys"), str(run / "cp1"))
     from vetting.operators.duplicates import duplicate_total
 
-    got = sc.duplicate_check_result(spark, str(run / "keys"), ["empno"]).first()
+    got = sc.duplicate_check_result(spark, str(run / "keys")).first()
     assert got.number_of_duplicates == duplicate_total(spark.read.parquet(src), ["empno"]).first()[0]
+    assert spark.read.parquet(str(run / "keys" / "verdicts")).count() == 3
 
     emp = run / "employee"
     esrc = f"{sf001}/employee.parquet"
@@ -64,6 +65,18 @@ def test_running_checks_survive_restarts(spark, sf001, run):
     assert result == {c: batch.filter(batch[c].isNull()).count() for c in batch.columns}
 
 
+def test_snapshots_replace_the_changelog_across_a_restart(spark, sf001, run, monkeypatch):
+    monkeypatch.setattr(sc, "SNAPSHOT_EVERY", 2)
+    landing, src = run / "bonus", f"{sf001}/bonus.parquet"
+    for first, last in ((0, 3), (3, 6)):
+        land(src, landing, 6, first, last)
+        sc.keyed_counts_stream(table_stream(spark, str(landing), 1), ["empno"], str(run / "keys"), str(run / "cp"))
+    got = sc.latest_counts(spark, str(run / "keys"), ["empno"])
+    want = spark.read.parquet(src).groupBy("empno").count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {p.name for p in (run / "keys" / "kind=snapshot").iterdir()} == {"batch_id=2", "batch_id=4"}
+
+
 def test_crosstab_stream_ignores_late_older_pages(spark, sf001, run):
     src = f"{sf001}/crosstab_pages.parquet"
     table = pq.read_table(src).sort_by([("captured_at", "descending")])

@@ -1,36 +1,42 @@
 """Crosstab extraction from saved dashboard pages, with regular expressions evaluated in the JVM.
 
-The wanted table is a ``table`` with class ``tabTable`` inside an element with
-class ``tabCrosstab``; the wanted rows are the ``tr`` of its ``tbody``, and a
-row's cells are its ``td`` elements (``th`` row headers are skipped).  A
-cell's text has nested tags removed, character entities decoded and
-surrounding white space trimmed.  Numeric references and the named
-references of XML plus ``&nbsp;`` are decoded, in one pass; other named
-references stay as written (dashboard exports escape only these).  Nested
-tables inside a cell and CSS visibility are not interpreted.
+The wanted table is the first ``table`` with class ``tabTable`` inside the
+first element with class ``tabCrosstab``; the wanted rows are the ``tr`` of its
+``tbody``, and a row's cells are its ``td`` elements (``th`` row headers are
+skipped).  A cell's text has nested tags removed, character references (numeric
+and all named ones of HTML 5) decoded in one pass and surrounding white space
+trimmed.  Nested tables inside a cell and CSS visibility are not interpreted.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CLASS = r"""\bclass\s*=\s*["'](?:[^"']*\s)?{name}(?:\s[^"']*)?["']"""
-# The body of the first tabTable inside a tabCrosstab element (group 1).
-CROSSTAB_BODY = (
-    r"(?is)<[a-z][a-z0-9]*\b[^>]*?" + _CLASS.format(name="tabCrosstab") + r"[^>]*>"
-    r".*?<table\b[^>]*?" + _CLASS.format(name="tabTable") + r"[^>]*>"
-    r".*?<tbody\b[^>]*>(.*?)</tbody\s*>"
-)
+# The page from the first tabCrosstab element on.
+CROSSTAB = r"(?is)<[a-z][a-z0-9]*\b[^>]*?" + _CLASS.format(name="tabCrosstab") + r"[^>]*>.*"
+# The inside of the first tabTable and of its body (group 1).
+TABLE = r"(?is)<table\b[^>]*?" + _CLASS.format(name="tabTable") + r"[^>]*>(.*?)(?:</table\s*>|\z)"
+TABLE_BODY = r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>"
 TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
 TAG = r"(?s)<[^>]*>"
-# Numeric character references and the named entities of XML plus &nbsp;.
-ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|lt|gt|quot|apos|nbsp);"
+ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Named entities and the characters they stand for.
-NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+# Looked up first, since nearly every reference is one of these.
+COMMON_ENTITIES = ["amp", "lt", "gt", "quot", "apos", "nbsp"]
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _code_point(n: Column) -> Column:
@@ -41,13 +47,15 @@ def _code_point(n: Column) -> Column:
 
 
 def _entity_char(token: Column) -> Column:
-    expr = None
-    for name, ch in NAMED_ENTITIES.items():
-        expr = (F.when(token == name, F.lit(ch)) if expr is None else expr.when(token == name, F.lit(ch)))
-    hex_ref = token.startswith("#x") | token.startswith("#X")
+    """What a reference stands for; an unknown name stays as written."""
     hex_value = F.conv(F.substring(token, 3, 8), 16, 10).cast("long")
     dec_value = F.substring(token, 2, 8).cast("long")
-    return expr.when(hex_ref, _code_point(hex_value)).otherwise(_code_point(dec_value))
+    char = F.when(token.rlike("^#[xX]"), _code_point(hex_value)).when(token.startswith("#"), _code_point(dec_value))
+    for name in COMMON_ENTITIES:
+        char = char.when(token == name, F.lit(NAMED_ENTITIES[name]))
+    # One constant map: a branch for each of some 2,000 names would take seconds to plan.
+    named = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
+    return char.otherwise(F.coalesce(F.try_element_at(named, token), F.concat(F.lit("&"), token, F.lit(";"))))
 
 
 def decode_entities(text: Column) -> Column:
@@ -63,9 +71,24 @@ def cell_text(raw: Column) -> Column:
     return F.regexp_replace(decode_entities(F.regexp_replace(raw, TAG, "")), EDGE_SPACE, "")
 
 
+def first_element(html: Column) -> Column:
+    """The element that ``html`` starts with, up to the end tag that closes it; elements of its kind may be nested in it."""
+    name = F.lower(F.regexp_extract(html, "^<([A-Za-z0-9]+)", 1))
+    pieces = F.split(html, F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"\b)")), -1)
+
+    def close(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        return F.when(state["open"], F.struct((depth > 0).alias("open"), depth.alias("depth"),
+                                              (state["size"] + F.when(depth > 0, F.length(piece)).otherwise(0)).alias("size"))).otherwise(state)
+
+    start = F.struct(F.lit(True).alias("open"), F.lit(0).alias("depth"), F.lit(0).alias("size"))
+    return F.substring(html, F.lit(1), F.aggregate(pieces, start, close)["size"])
+
+
 def crosstab_rows(html: Column) -> Column:
     """``array<string>`` of the inner HTML of each body row of the crosstab; empty if there is none."""
-    body = F.regexp_extract(html, CROSSTAB_BODY, 1)
+    crosstab = _with(F.regexp_extract(html, CROSSTAB, 0), first_element)
+    body = F.regexp_extract(F.regexp_extract(crosstab, TABLE, 1), TABLE_BODY, 1)
     return F.regexp_extract_all(body, F.lit(TABLE_ROW), 1)
 
 

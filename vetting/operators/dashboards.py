@@ -11,7 +11,7 @@ regular expressions inside Spark's generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetting.functions import html as H
@@ -92,6 +92,42 @@ def load_time_percentiles(captures: DataFrame, accuracy: int = 10_000) -> DataFr
         "url", "captures", F.col("_q")[0].alias("p50_total_load_ms"), F.col("_q")[1].alias("p95_total_load_ms"))
 
 
+def load_time_regressions(captures: DataFrame, factor: float = 2.0, days_before: int = 7, share: float = 0.95) -> DataFrame:
+    """Urls and days whose 95th-percentile load time is more than ``factor`` times that of the days before.
+
+    A percentile is the smallest load time that at least ``share`` of the
+    captures do not exceed.  It is exact without sorting a busy url in one
+    task: load times are counted in buckets about one percent wide, the counts
+    tell which bucket holds the percentile, and only its captures are ranked.
+    Finished captures count once, on the UTC day they were made.
+    """
+    nav = F.col("navigation")
+    load = nav["load_event_end"] - nav["start_time"]
+    finished = captures.filter((nav["load_event_end"] > 0) & (load > 0) & (load < float("inf")))
+    loads = finished.select("capture_id", "url", utc_day(F.col("captured_at")).alias("made"), load.alias("load")).distinct()
+    # Each capture serves its own day (before = 0) and, as baseline, the days that follow.
+    served = F.explode(F.sequence(F.lit(0), F.lit(days_before)))
+    bucket = F.floor(F.log2("load") * 64).alias("bucket")
+    counts = loads.groupBy("url", "made", bucket).agg(F.count(F.lit(1)).alias("n"))
+    group = ["url", "day", "baseline"]
+
+    def serve(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("after", served).withColumn("day", F.date_add("made", F.col("after"))).withColumn("baseline", F.col("after") > 0)
+
+    per_bucket = serve(counts).groupBy(*group, "bucket").agg(F.sum("n").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("bucket"))
+    total = F.sum("n").over(Window.partitionBy(*group))
+    wanted = (per_bucket.select(*group, "bucket", "n", upto.alias("upto"), total.alias("captures"))
+              .withColumn("rank", F.ceil(F.col("captures") * share) - (F.col("upto") - F.col("n")))
+              .filter((F.col("rank") >= 1) & (F.col("rank") <= F.col("n"))).select(*group, "bucket", "captures", "rank"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("load"))
+    found = (serve(loads.select("url", "made", "load", bucket)).join(wanted, [*group, "bucket"])
+             .withColumn("place", place).filter(F.col("place") == F.col("rank")))
+    own = found.filter(~F.col("baseline")).select("url", "day", "captures", F.col("load").alias("p95_load_ms"))
+    before = found.filter("baseline").select("url", "day", F.col("captures").alias("baseline_captures"), F.col("load").alias("baseline_p95_ms"))
+    return own.join(before, ["url", "day"]).filter(F.col("p95_load_ms") > factor * F.col("baseline_p95_ms"))
+
+
 def extract_crosstabs(pages: DataFrame) -> DataFrame:
     """One row per crosstab body row: page_id, url, sheet_index, row_index (0-based) and cells."""
     rows = pages.select("page_id", "url", "sheet_index",
@@ -108,30 +144,31 @@ def dashboard_name(url: Column) -> Column:
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest capture of each (dashboard, sheet_index): greatest captured_at, then greatest page_id.
 
-    One grouping keeps, per sheet, the maximum of (captured_at, page_id, url,
-    html); partial aggregation keeps at most one page per sheet in each task
-    before the shuffle, so a dashboard with many captures sends one page per
-    task, and no join back to the pages is needed.
+    The choice is made on the narrow columns; only then is the HTML of the
+    chosen pages read.  Repeated rows of a page count as one.
     """
-    keyed = pages.select(dashboard_name(F.col("url")).alias("dashboard"), "sheet_index",
-                         F.struct("captured_at", "page_id", "url", "html").alias("_v"))
-    best = keyed.groupBy("dashboard", "sheet_index").agg(F.max("_v").alias("_v"))
-    return best.select(F.col("_v.page_id").alias("page_id"), "dashboard", "sheet_index",
-                       F.col("_v.url").alias("url"), F.col("_v.html").alias("html"))
+    keyed = pages.select(dashboard_name(F.col("url")).alias("dashboard"), F.col("sheet_index").cast("int"), "captured_at", "page_id")
+    best = keyed.groupBy("dashboard", "sheet_index").agg(F.max(F.struct("captured_at", "page_id")).alias("_v"))
+    chosen = best.select("dashboard", F.col("sheet_index").alias("_sheet"), F.col("_v.captured_at").alias("_at"), F.col("_v.page_id").alias("_id"))
+    here = ((dashboard_name(pages["url"]) == F.col("dashboard")) & pages["sheet_index"].eqNullSafe(F.col("_sheet"))
+            & pages["captured_at"].eqNullSafe(F.col("_at")) & pages["page_id"].eqNullSafe(F.col("_id")))
+    found = pages.join(chosen, here).select("page_id", "captured_at", "dashboard", F.col("_sheet").alias("sheet_index"), "url", "html")
+    return found.dropDuplicates(["dashboard", "sheet_index"])
 
 
-def crosstab_lines(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+def crosstab_lines(pages: DataFrame, keep_empty: bool = False, keep: list[str] | None = None) -> DataFrame:
     """For the given pages (one per sheet), one CSV line per body row: dashboard, sheet_index, line_no, line.
 
     With ``keep_empty`` a page without a crosstab yields one row with NULL
-    ``line_no`` and ``line``, so its sheet is still known downstream.
+    ``line_no`` and ``line``, so its sheet is still known downstream.  Columns
+    of the pages named in ``keep`` follow.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = pages.select(dashboard_name(F.col("url")).alias("dashboard"), "sheet_index",
+    rows = pages.select(dashboard_name(F.col("url")).alias("dashboard"), "sheet_index", *(keep or []),
                         explode(H.crosstab_rows(F.col("html"))).alias("line_no", "_row"))
     line = F.when(F.col("_row").isNotNull(), H.csv_line(H.row_cells(F.col("_row"))))
     return rows.select("dashboard", F.col("sheet_index").cast("int"), F.col("line_no").cast("int"),
-                       line.alias("line"))
+                       line.alias("line"), *(keep or []))
 
 
 def export_crosstabs(pages: DataFrame, folder: str) -> DataFrame:

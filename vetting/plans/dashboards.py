@@ -37,6 +37,11 @@ def page_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.load_time_percentiles(read_table(spark, data_dir, "page_loads"))
 
 
+def page_load_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboards and days whose 95th-percentile load time is over twice that of the seven days before."""
+    return db.load_time_regressions(read_table(spark, data_dir, "page_loads"))
+
+
 def extract_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell texts of every crosstab body row of the saved pages."""
     return db.extract_crosstabs(read_table(spark, data_dir, "crosstab_pages"))

@@ -38,9 +38,9 @@ def streaming_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running duplicate-key check of bonus.empno, from the bonus table read as a stream."""
     run = work_dir(spark, "duplicate_stream")
-    sc.duplicate_check_stream(table_stream(spark, _source(data_dir, "bonus")), ["empno"], f"{run}/keys",
+    sc.duplicate_check_stream(table_stream(spark, _source(data_dir, "bonus")), ["empno"], f"{run}/check",
                               f"{run}/checkpoint")
-    return sc.duplicate_check_result(spark, f"{run}/keys", ["empno"])
+    return sc.duplicate_check_result(spark, f"{run}/check")
 
 
 def streaming_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

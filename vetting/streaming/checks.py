@@ -1,58 +1,94 @@
 """Running checks over a stream of appended rows.
 
 Keyed checks keep one count per key in Spark's state store (partitioned by
-key, so state grows across executors, not in one place).  Each micro-batch
-writes the keys it changed, with their running values, to its own changelog
-folder ``<out>/batch_id=<n>``, overwriting it if the batch is replayed; the
-current result is the latest value of every key.  NULL is a key value like
-any other.
+key and kept in RocksDB, so state grows on the executors' disks).  Each
+micro-batch writes the keys it changed, with their running values, to its own
+changelog folder ``<out>/kind=changes/batch_id=<n>``, overwriting it if the
+batch is replayed.  Every ``SNAPSHOT_EVERY``-th batch writes the latest values
+of all keys as ``kind=snapshot`` instead, and readers start at the last
+snapshot.  NULL is a key value like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetting.functions.columns import qcol
 from vetting.functions.verdicts import verdict
 from vetting.operators.constraints import report
-from vetting.streaming.sources import run_available
+from vetting.streaming.sources import run_available, state_on_disk
 
+SNAPSHOT_EVERY = 20
+_LOG_COLUMNS = ["kind", "batch_id"]
 
-def _changelog_writer(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-    return write
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c not in _LOG_COLUMNS]
+    latest = log.groupBy(*[qcol(k) for k in keys]).agg(F.max(F.struct("batch_id", *values)).alias("_m"))
+    return latest.select(*[qcol(k) for k in keys], *[F.col(f"_m.{v}").alias(v) for v in values])
+
+
+def _log(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The changelog from its last snapshot on, up to batch ``before`` if given."""
+    log = spark.read.parquet(out)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    start = log.filter("kind = 'snapshot'").agg(F.max("batch_id")).first()[0]
+    return log.filter(F.col("batch_id") >= F.lit(start or 0))
 
 
 def keyed_counts_stream(rows: DataFrame, keys: list[str], out: str, checkpoint: str,
-                        extra: dict[str, Column] | None = None) -> None:
-    """Maintain ``n`` (rows per key) and any ``extra`` per-key sums, as a changelog under ``out``."""
+                        extra: dict[str, Column] | None = None,
+                        after_batch: Callable[[SparkSession, int], None] | None = None) -> None:
+    """Maintain ``n`` (rows per key) and any ``extra`` per-key sums, as a changelog under ``out``.
+
+    ``after_batch`` is called with the session and the batch's number once its changes are stored.
+    """
     aggs = [F.count(F.lit(1)).alias("n")] + [c.alias(name) for name, c in (extra or {}).items()]
     counts = rows.groupBy(*[qcol(k) for k in keys]).agg(*aggs)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(out))
-    run_available(writer, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, kind = batch.sparkSession, "changes"
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            changes = batch.withColumn("batch_id", F.lit(batch_id))
+            batch, kind = _latest(_log(spark, out, batch_id).drop("kind").unionByName(changes), keys), "snapshot"
+        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/kind={kind}/batch_id={batch_id}")
+        if after_batch:
+            after_batch(spark, batch_id)
+
+    with state_on_disk(rows.sparkSession):
+        run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def latest_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The latest running values of every key from the changelog."""
-    log = spark.read.parquet(out)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*[qcol(k) for k in keys]).agg(F.max(F.struct("batch_id", *values)).alias("_m"))
-    return latest.select(*[qcol(k) for k in keys], *[F.col(f"_m.{v}").alias(v) for v in values])
+    return _latest(_log(spark, out), keys)
 
 
 def duplicate_check_stream(rows: DataFrame, keys: list[str], out: str, checkpoint: str) -> None:
-    keyed_counts_stream(rows, keys, out, checkpoint)
+    """Keep the duplicate check of ``keys`` current: each micro-batch stores its verdict on all rows so far.
+
+    Counts go to ``<out>/keys`` and verdicts to ``<out>/verdicts``.
+    """
+    base = out.rstrip("/")
+
+    def judge(spark: SparkSession, batch_id: int) -> None:
+        repeated = F.sum(F.when(F.col("n") > 1, F.col("n")))
+        total = latest_counts(spark, f"{base}/keys", keys).agg(F.coalesce(repeated, F.lit(0)).cast("long").alias("number_of_duplicates"))
+        total.select(verdict(F.col("number_of_duplicates")).alias("duplicate_check"), "number_of_duplicates").write.mode(
+            "overwrite").parquet(f"{base}/verdicts/batch_id={batch_id}")
+
+    keyed_counts_stream(rows, keys, f"{base}/keys", checkpoint, after_batch=judge)
 
 
-def duplicate_check_result(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """One row: rows in key groups of more than one row, and the verdict."""
-    counts = latest_counts(spark, out, keys)
-    total = counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
-                       .alias("number_of_duplicates"))
-    return total.select(verdict(F.col("number_of_duplicates")).alias("duplicate_check"), "number_of_duplicates")
+def duplicate_check_result(spark: SparkSession, out: str) -> DataFrame:
+    """The last verdict: rows in key groups of more than one row, and PASS or FAIL."""
+    verdicts = spark.read.parquet(f"{out.rstrip('/')}/verdicts")
+    last = verdicts.agg(F.max_by(F.struct("duplicate_check", "number_of_duplicates"), "batch_id").alias("last"))
+    return last.select("last.*")
 
 
 def null_profile_stream(rows: DataFrame, out: str, checkpoint: str) -> None:

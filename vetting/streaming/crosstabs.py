@@ -1,73 +1,52 @@
 """Keeping per-sheet crosstab files current while saved pages arrive as a stream.
 
-The state store remembers, per (dashboard, sheet_index), the capture the
-sheet's file came from (captured_at, then page_id).  A newer page replaces the
-file; an older page that arrives late changes nothing.  Each micro-batch
-writes the replaced sheets' files and records their lines under
-``<state>/lines/batch_id=<n>`` (overwritten if the batch is replayed), so the
-current lines of every sheet are those of the latest batch that replaced it.
+A newer page (by captured_at, then page_id) replaces its sheet's file; an older
+page that arrives late changes nothing.  Each micro-batch records the lines of
+the sheets it replaced, with the capture they came from, under
+``<state>/lines/batch_id=<n>`` (overwritten if the batch is replayed).  That log
+tells the next batch which captures the files come from, and the current lines
+of every sheet are those of the latest batch that replaced it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vetting.operators.dashboards import crosstab_lines, dashboard_name
+from vetting.operators.dashboards import crosstab_lines, latest_pages
 from vetting.sinks.sheets import write_sheet_files
 from vetting.streaming.sources import run_available
 
-PAGE_SCHEMA = "dashboard string, sheet_index int, page_id bigint, captured_at timestamp, url string, html string"
-STATE_SCHEMA = "captured_at timestamp, page_id bigint"
-
+LINES_SCHEMA = "dashboard string, sheet_index int, line_no int, line string, captured_at timestamp, page_id bigint"
 
-def _newer_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the group's newest page if it is newer than the one its file came from.
 
-    Batches are read one at a time and only the best row is kept, so a sheet
-    with many pages in one micro-batch never sits in memory at once.
-    """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["captured_at", "page_id"], kind="mergesort").iloc[-1]
-        if best is None or (top["captured_at"], top["page_id"]) > (best["captured_at"], best["page_id"]):
-            best = top
-    if best is None:
-        return
-    if state.exists:
-        seen_at, seen_id = state.get
-        if (pd.Timestamp(best["captured_at"]), int(best["page_id"])) <= (pd.Timestamp(seen_at), int(seen_id)):
-            return
-    state.update((best["captured_at"], int(best["page_id"])))
-    yield pd.DataFrame([best])[["dashboard", "sheet_index", "page_id", "captured_at", "url", "html"]]
+def _log(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/lines")
 
 
 def crosstab_export_stream(pages: DataFrame, folder: str, state_dir: str, checkpoint: str) -> None:
     """Replace each sheet's file in ``folder`` whenever a newer page for it arrives."""
-    keyed = pages.select(dashboard_name(F.col("url")).alias("dashboard"), F.col("sheet_index").cast("int"),
-                         "page_id", "captured_at", "url", "html")
-    newest = keyed.groupBy("dashboard", "sheet_index").applyInPandasWithState(
-        _newer_pages, PAGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     lines_root = f"{state_dir.rstrip('/')}/lines"
+    # An entry without lines, so that the first batch finds a log with these columns.
+    pages.sparkSession.createDataFrame([], LINES_SCHEMA).write.mode("overwrite").parquet(f"{lines_root}/batch_id=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = crosstab_lines(batch, keep_empty=True)
+        spark = batch.sparkSession
+        capture = F.struct("captured_at", "page_id")
+        files = (_log(spark, state_dir).filter(F.col("batch_id") < batch_id)
+                 .groupBy("dashboard", "sheet_index").agg(F.max(capture).alias("written")))
+        newer = latest_pages(batch).join(files, ["dashboard", "sheet_index"], "left").filter(
+            F.col("written").isNull() | (capture > F.col("written")))
+        lines = crosstab_lines(newer, keep_empty=True, keep=["captured_at", "page_id"])
         lines.write.mode("overwrite").parquet(f"{lines_root}/batch_id={batch_id}")
-        stored = batch.sparkSession.read.parquet(f"{lines_root}/batch_id={batch_id}")
-        write_sheet_files(stored, folder).agg(F.sum("lines")).collect()
+        write_sheet_files(spark.read.parquet(f"{lines_root}/batch_id={batch_id}"), folder).agg(F.sum("lines")).collect()
 
-    run_available(newest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(pages.writeStream.foreachBatch(write), checkpoint)
 
 
 def current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every sheet's current lines: dashboard, sheet_index, line_no, line."""
-    log = spark.read.parquet(f"{state_dir.rstrip('/')}/lines")
+    log = _log(spark, state_dir)
     latest = log.groupBy("dashboard", "sheet_index").agg(F.max("batch_id").alias("batch_id"))
     return (log.join(latest, ["dashboard", "sheet_index", "batch_id"])
             .filter(F.col("line_no").isNotNull())

@@ -13,9 +13,10 @@ def page_load_history_stream(captures: DataFrame, history: str, checkpoint: str)
 
     The file sink commits each micro-batch in its own log, so records are
     written exactly once across restarts; late captures land under their own
-    (old) run_day and are never dropped.
+    (old) run_day and are never dropped.  The ``rebalance`` hint gives each day
+    of a micro-batch a few well-sized files, as in the batch append.
     """
-    writer = (history_records(captures).writeStream.format("parquet").outputMode("append")
+    writer = (history_records(captures).hint("rebalance", "run_day").writeStream.format("parquet").outputMode("append")
               .partitionBy("run_day").option("path", history))
     run_available(writer, checkpoint)
 
