@@ -112,18 +112,37 @@ def test_pair_checks(spark):
     assert (d.source_duplicates, d.target_duplicates, d.duplicate_check) == (2, 0, "FAIL")
 
 
-def test_band_lookup_with_and_without_broadcast(spark):
+def test_band_lookup(spark):
     from vetting.operators.bands import assign_bands
 
-    values = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, None), (5, 100), (6, -3)], "id int, v int")
-    bands = spark.createDataFrame([("a", 0, 10), ("b", 11, 20), ("c", 15, 40)], "label string, lo int, hi int")
-    for limit in (10**6, 0):
-        got = {r.id: r.band for r in assign_bands(values, "v", bands, "lo", "hi", "label", limit).collect()}
-        assert got == {1: "a", 2: "a", 3: "b", 4: None, 5: None, 6: None}
+    values = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, None), (5, 100), (6, -3), (7, 0)], "id int, v int")
+    bands = spark.createDataFrame([("a", 0, 10), ("b", 11, 20), ("c", 15, 40), ("z", 0, 0)], "label string, lo int, hi int")
+    got = {r.id: r.band for r in assign_bands(values, "v", bands, "lo", "hi", "label").collect()}
+    assert got == {1: "a", 2: "a", 3: "b", 4: None, 5: None, 6: None, 7: "z"}
     empty = spark.createDataFrame([], "label string, lo int, hi int")
     assert {r.band for r in assign_bands(values, "v", empty, "lo", "hi", "label").collect()} == {None}
 
 
+def test_one_wide_band_over_many_narrow_ones(spark):
+    from vetting.operators.bands import assign_bands
+
+    narrow = spark.range(20_000).selectExpr("CAST(id AS STRING) AS label", "id * 10.0D AS lo", "id * 10.0D + 4 AS hi")
+    bands = narrow.unionByName(spark.createDataFrame([("wide", -1e9, 1e9)], narrow.schema))
+    values = spark.range(0, 200_000, 7).selectExpr("CAST(id AS DOUBLE) AS v")
+    for r in assign_bands(values, "v", bands, "lo", "hi", "label").collect():
+        assert r.band == (str(int(r.v // 10)) if r.v % 10 <= 4 else "wide")
+
+
+def test_freshness_passes_up_to_the_allowed_lag(spark):
+    from vetting.operators.freshness import freshness_check
+
+    for latest, lag, verdict in [("2026-06-30 00:00:00", 86_400, "PASS"), ("2026-06-29 23:59:59.999999", 86_400, "FAIL"),
+                                 ("2026-07-01 00:00:00.5", -1, "PASS"), (None, None, "FAIL")]:
+        df = spark.createDataFrame([(latest,), (None,)], "t string").selectExpr("CAST(t AS TIMESTAMP) AS t")
+        r = freshness_check(df, "x", "t", "2026-07-01T00:00:00Z").first()
+        assert (r.lag_seconds, r.freshness_check) == (lag, verdict)
+
+
 def test_latest_versions_keep_the_newest_row_and_count_versions(spark):
     rows = [(1, "a", 10), (1, "b", 20), (1, "b", 20), (2, None, 5), (2, "z", 5), (3, "x", None)]
     df = spark.createDataFrame(rows, "k int, name string, ts int")

@@ -78,6 +78,23 @@ def test_suite_sections_equal_the_section_jobs(spark, sf001, scratch):
     assert all(r.verdict == ("FAIL" if r.failed else "PASS") for r in rows.values())
 
 
+def test_an_unknown_schema_is_an_error(warehouse):
+    with pytest.raises(KeyError):
+        warehouse.table("sales", "employee")
+    assert warehouse.table(None, "employee").count() == 3
+
+
+def test_three_rule_lists_compared_by_position(spark, sf0001):
+    rows = rule_jobs.validation_suite_by_position(spark, sf0001).collect()
+    nulls = rule_jobs.null_rules(spark, sf0001).collect()
+    found = sorted((r.subject, r.detail, r.failures) for r in rows if r.section == "null_check")
+    assert found == sorted((f"{r.schema_name}.{r.table_name}", r.column_name, r.number_of_nulls) for r in nulls)
+    compared = rule_jobs.reconcile_rules_positional(spark, sf0001).collect()
+    found = sorted((r.subject, r.detail, r.failures) for r in rows if r.section == "reconciliation")
+    assert found == sorted([(r.source, r.target, r.a_minus_b) for r in compared] + [(r.target, r.source, r.b_minus_a) for r in compared])
+    assert all(r.verdict == ("PASS" if r.failures == 0 else "FAIL") for r in rows)
+
+
 def test_positional_rules_match_a_brute_force(spark, sf0001):
     """Row i against row i, computed with pandas on the small tables."""
     out = {r.rule_id: r for r in rule_jobs.reconcile_rules_positional(spark, sf0001).collect()}

@@ -60,7 +60,8 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name = "hr.employee_loaded"
     rows = read_table(spark, data_dir, "employee")
-    outcome = load_checked_table(spark, name, rows, ["empno"], location=work_dir(spark, "employee_loaded"))
-    result = outcome.collect()
-    tables.drop_created_table(spark, name)
-    return spark.createDataFrame(result, outcome.schema)
+    try:
+        outcome = load_checked_table(spark, name, rows, ["empno"], location=work_dir(spark, "employee_loaded"))
+        return spark.createDataFrame(outcome.collect(), outcome.schema)
+    finally:
+        tables.drop_created_table(spark, name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vetting.operators import compare as cmp
 from vetting.operators import duplicates as dup
+from vetting.operators import freshness as fresh
 from vetting.operators import nulls
 from vetting.operators import projection as proj
 from vetting.operators import reconcile as rc
@@ -92,9 +93,18 @@ def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return proj.numeric_columns(read_table(spark, data_dir, "account_profile"))
 
 
-def record_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vetting.plans.reconciliation import record_count_check as job
-    return job(spark, data_dir)
+# Tables with a load timestamp, and the time that their freshness is judged at.
+LOAD_TIMES = {"employee": "loaded_at", "employee_copy": "loaded_at", "page_loads": "received_at"}
+FRESH_AT = "2026-07-01T00:00:00Z"
+
+
+def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every table with a load timestamp got a row within the last day."""
+    out = None
+    for table, column in LOAD_TIMES.items():
+        row = fresh.freshness_check(read_table(spark, data_dir, table), table, column, FRESH_AT)
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def pair_null_check(spark: SparkSession, data_dir: str) -> DataFrame:

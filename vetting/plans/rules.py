@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vetting.plans import REPORT_TS
 from vetting.plans import suite
@@ -38,6 +39,14 @@ def reconcile_rules_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.reconcile_rules_positional(spark, rules, wh, REPORT_TS)
 
 
+def validation_suite_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rules as three separate lists, tables compared row by row; every finding of the written report."""
+    rules = read_table(spark, data_dir, "check_rules")
+    lists = [rules.filter(F.lower("rule_kind") == kind).drop("rule_id", "rule_kind") for kind in ("null", "duplicate", "reconcile")]
+    return suite.validation_suite_by_position(spark, *lists, Warehouse.from_folder(spark, data_dir),
+                                              work_dir(spark, "validation"), REPORT_TS)
+
+
 def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rule table: three result sections written to a fresh folder, one summary row per rule."""
     wh = Warehouse.from_folder(spark, data_dir)

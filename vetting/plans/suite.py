@@ -20,12 +20,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetting.functions.columns import resolve_names, split_names
 from vetting.functions.timestamps import to_utc, ts_literal
-from vetting.functions.verdicts import FAIL, verdict
+from vetting.functions.verdicts import FAIL, PASS, verdict
 from vetting.operators import reconcile as rc
 from vetting.operators.duplicates import duplicate_total
 from vetting.operators.nulls import null_counts
@@ -59,12 +59,16 @@ def _clean(v: str | None) -> str | None:
 
 
 def read_rules(rules: DataFrame, kind: str | None = None) -> list[Rule]:
-    """The rules of a rule table (optionally of one kind), names trimmed, in rule_id order."""
+    """The rules of a rule table (optionally of one kind), names trimmed, in rule_id order.
+
+    A table that lists one ``kind`` of rules needs no rule_kind column, and
+    rules without a rule_id are numbered from 1.
+    """
     present = [c for c in RULE_COLUMNS if c in rules.columns]
     out = []
-    for row in rules.select(*present).collect():
-        d = {k: _clean(row[k]) for k in present}
-        d["rule_kind"] = (d.get("rule_kind") or "").lower()
+    for number, row in enumerate(rules.select(*present).collect(), 1):
+        d = {"rule_id": number, "rule_kind": kind} | {k: _clean(row[k]) for k in present}
+        d["rule_kind"] = (d["rule_kind"] or "").lower()
         if kind is None or d["rule_kind"] == kind:
             out.append(Rule(**d))
     return sorted(out, key=lambda r: r.rule_id)
@@ -169,7 +173,36 @@ def reconcile_rules_positional(spark: SparkSession, rules: list[Rule], warehouse
     return _union(parts, spark.createDataFrame([], REC_SCHEMA))
 
 
-SECTIONS = ("null_check", "duplicate_check", "reconciliation")
+def _findings(section: str, subject: Column, detail: Column, failures: str) -> list[Column]:
+    count = F.col(failures)
+    return [F.lit(section).alias("section"), subject.alias("subject"), detail.alias("detail"), count.alias("failures"),
+            F.when(count == 0, PASS).otherwise(FAIL).alias("verdict"), F.col("run_date")]
+
+
+def validation_suite_by_position(spark: SparkSession, null_list: DataFrame, duplicate_list: DataFrame,
+                                 reconcile_list: DataFrame, warehouse: Warehouse, folder: str,
+                                 run_ts: datetime | str | None = None) -> DataFrame:
+    """Run three lists of rules, comparing tables row by row, and write one section per list under ``folder``.
+
+    The lists have the columns of their kind of rule and need no rule_id or
+    rule_kind.  Returns every finding as ``section``, ``subject`` (the table),
+    ``detail`` (the column, the key or the other table), ``failures``,
+    ``verdict`` and ``run_date``; a reconcile rule gives one for each side.
+    """
+    ts = to_utc(run_ts)
+    sections = {
+        "null_check": null_rules(spark, read_rules(null_list, "null"), warehouse, ts),
+        "duplicate_check": duplicate_rules(spark, read_rules(duplicate_list, "duplicate"), warehouse, ts),
+        "reconciliation": reconcile_rules_positional(spark, read_rules(reconcile_list, "reconcile"), warehouse, ts),
+    }
+    write_report(sections, folder)
+    nulls, duplicates, compared = (spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in sections)
+    table = F.concat_ws(".", F.nullif(F.col("schema_name"), F.lit("")), F.col("table_name"))
+    source, target = F.col("source"), F.col("target")
+    return (nulls.select(*_findings("null_check", table, F.col("column_name"), "number_of_nulls"))
+            .unionByName(duplicates.select(*_findings("duplicate_check", table, F.col("key_column"), "number_of_duplicates")))
+            .unionByName(compared.select(*_findings("reconciliation", source, target, "a_minus_b")))
+            .unionByName(compared.select(*_findings("reconciliation", target, source, "b_minus_a"))))
 
 
 def validation_suite(spark: SparkSession, rules_table: DataFrame, warehouse: Warehouse, folder: str,

@@ -30,9 +30,13 @@ CSV_OPTIONS = {
 FORMATS = ("CSV", "JSON", "PARQUET")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A CSV file with a header row; every column is text unless a schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
+    """CSV files with a header row; every column is text unless a schema is given.
+
+    Values may hold line breaks unless ``multi_line`` is off; a large file can
+    then be split over many tasks, which otherwise take whole files.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -44,7 +48,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header row and inferred column types (int, then bigint, then double, else text).
+    """A CSV file with a header row and column types inferred by Spark: numbers, dates, timestamps, booleans, else text.
 
     Inference costs an extra pass over the file; pass a schema to
     :func:`read_csv` when the types are known.
