@@ -170,7 +170,8 @@ def read_archives(files: DataFrame, rows_per_batch: int = 500) -> DataFrame:
                         rows = []
                 yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return files.select("path").repartition("path").mapInPandas(read, COLUMNS)
+    # A fixed number of partitions: the paths are small, so Spark would otherwise merge them all into one task.
+    return files.select("path").repartition(max(1, files.count())).mapInPandas(read, COLUMNS)
 
 
 def archive_folder(pages: DataFrame) -> str:
