@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetting.llm.tables import attach, components, saved
+from vetting.llm.tables import attach, briefly_saved, components, saved
 from vetting.llm.words import mix, shingle_set
 
 #: Ids from here on stand for rows without a doc_id.
@@ -116,15 +116,18 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows([signature, signature][: 1 + alone], [None, head][: 1 + alone], [head, head][: 1 + alone])
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """``node`` and ``family``: every two documents with a common signature are together in some family.
+def _candidate_groups(profiles: DataFrame) -> DataFrame:
+    """``node`` and ``family``: every two different sets with a common signature are together in some family.
+
+    Equal sets have equal signatures, so the smallest node stands for all of them.
 
     All documents that share a signature could search each other, but near
     copies share many.  So each document joins the family of the smallest head
     among its signatures, and only a signature whose documents are then in
     different families gets a family of its own.
     """
-    postings = classes.select(F.explode("signatures").alias("signature"), "node")
+    sets = profiles.groupBy("digest").agg(F.min("node").alias("node"), F.first("signatures").alias("signatures"))
+    postings = sets.select(F.explode("signatures").alias("signature"), "node")
     ordered = postings.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
     found = saved(ordered.mapInPandas(_shared, "signature long, node long, head long"), "shared-signatures")
     divided = found.where("node is null").groupBy("signature").agg(F.min("head").alias("first"))  # two per task at most
@@ -241,17 +244,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, block_s
     can be linked; component_id is NULL if no member of its group has an id.
     Extra columns are ignored; an empty table gives an empty result.
     """
-    profiles = saved(shingle_profiles(docs, size, threshold), "shingle-profiles")
-    filled = profiles.where("n_shingles > 0")
-    first = F.min_by(F.struct("text_hash", "n_shingles", "signatures"), F.struct("node", "text_hash")).alias("first")
-    classes = saved(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("members"), first)
-                    .select("digest", "node", "members", "first.*"), "shingle-classes")
-    families = saved(classes.select("node", "text_hash", "n_shingles").join(_candidate_groups(classes), "node"), "families")
+    first = F.min_by(F.struct("text_hash", "n_shingles"), F.struct("node", "text_hash")).alias("first")
+    with briefly_saved(shingle_profiles(docs, size, threshold), "signed-profiles") as signed:
+        profiles = saved(signed.drop("signatures"), "shingle-profiles")
+        filled = profiles.where("n_shingles > 0")
+        classes = saved(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("members"), first)
+                        .select("digest", "node", "members", "first.*"), "shingle-classes")
+        candidates = _candidate_groups(signed.where("n_shingles > 0"))
+        families = saved(classes.select("node", "text_hash", "n_shingles").join(candidates, "node"), "families")
     grouped = components(_family_links(docs, families, size, threshold, block_shingles))
     grouped = saved(classes.select("digest", "node", "members").join(grouped, "node", "left")
                     .select("digest", "members", F.coalesce("component", "node").alias("component")), "shingle-groups")
     narrow = ["node", "text_hash", "n_shingles", "component"]
-    found = (attach(filled.drop("signatures"), grouped, "digest", "members").select(narrow)
+    found = (attach(filled, grouped, "digest", "members").select(narrow)
              .unionByName(profiles.where("n_shingles = 0").withColumn("component", F.col("node")).select(narrow)))
 
     def known(column: str):

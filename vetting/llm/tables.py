@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_saved(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As ``saved``, but the files are removed at the end of the with block, for wide tables of which little is needed later."""
+    path = work_dir(df.sparkSession, name)
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Left join of ``rows`` to one row per ``key`` of ``groups``, where a key may hold a third of all rows.
 
