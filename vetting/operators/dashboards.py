@@ -11,6 +11,9 @@ regular expressions inside Spark's generated code.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,6 +139,30 @@ def extract_crosstabs(pages: DataFrame) -> DataFrame:
                        H.row_cells(F.col("_row")).alias("cells"))
 
 
+def crosstab_changes(pages: DataFrame) -> DataFrame:
+    """Rows that appeared in or vanished from each sheet's latest crosstab since the one saved before it.
+
+    Pages without crosstab rows are passed over, and sheets with fewer than two
+    other pages give no row.  The two pages are chosen on narrow columns.
+    Crosstabs are compared as sets of rows.
+    """
+    sheet, page = ["url", "sheet_index"], ["url", "sheet_index", "captured_at", "page_id"]
+    latest_first = Window.partitionBy(*sheet).orderBy(F.desc("captured_at"), F.desc("page_id"))
+    filled = pages.filter(F.size(H.crosstab_rows(F.col("html"))) > 0).select(*page).distinct()
+    chosen = (filled.withColumn("age", F.row_number().over(latest_first)).filter("age <= 2")
+              .select(*[F.col(c).alias(f"chosen_{c}") for c in page], "age"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"chosen_{c}")) for c in page])
+    rows = pages.join(chosen, same).select(*sheet, "page_id", "age", F.explode(H.crosstab_rows(F.col("html"))).alias("_row"))
+    held = rows.withColumn("cells", H.row_cells(F.col("_row"))).groupBy(*sheet, "cells").agg(
+        F.max(F.when(F.col("age") == 1, F.col("page_id"))).alias("page_id"),
+        F.max(F.when(F.col("age") == 2, F.col("page_id"))).alias("previous_page_id"))
+    counts = held.groupBy(*sheet).agg(
+        F.max("page_id").alias("page_id"), F.max("previous_page_id").alias("previous_page_id"),
+        F.count_if(F.col("previous_page_id").isNull()).alias("added_rows"), F.count_if(F.col("page_id").isNull()).alias("removed_rows"))
+    unchanged = (F.col("added_rows") == 0) & (F.col("removed_rows") == 0)
+    return counts.filter("previous_page_id is not null").withColumn("change_check", F.when(unchanged, "PASS").otherwise("FAIL"))
+
+
 def dashboard_name(url: Column) -> Column:
     """The url's text after its last '/', query string included."""
     return F.substring_index(url, "/", -1)

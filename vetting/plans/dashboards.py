@@ -47,6 +47,11 @@ def extract_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.extract_crosstabs(read_table(spark, data_dir, "crosstab_pages"))
 
 
+def crosstab_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each sheet's latest crosstab gained and lost since the one before."""
+    return db.crosstab_changes(read_table(spark, data_dir, "crosstab_pages"))
+
+
 def export_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's latest crosstab written as CSV files in a fresh export folder; returns the lines."""
     return db.export_crosstabs(read_table(spark, data_dir, "crosstab_pages"), work_dir(spark, "crosstabs"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vetting.operators import differences
 from vetting.operators import reconcile as rc
 from vetting.operators.tally import align_by_name
 from vetting.plans import REPORT_TS
@@ -59,3 +60,9 @@ def reconcile_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         _employee_pair(spark, data_dir), ["empno"], "hr.employee", "hr_copy.employee_copy",
         null_safe=False, run_ts=REPORT_TS,
     )
+
+
+def field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields to repair after the migration: per employee and column, the values that only one table holds."""
+    wh = Warehouse.from_folder(spark, data_dir)
+    return differences.field_differences(wh.table("hr", "employee"), wh.table("hr_copy", "employee_copy"), "empno")
