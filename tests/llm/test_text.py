@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from vetting.llm import bpe, license_rules, licenses, outliers, token_counts
 
@@ -86,6 +87,26 @@ def test_outliers_are_the_documents_labelled_bad(spark, documents, data_root):
     assert sum(bad) <= 0.25 * len(bad)
 
 
+def test_small_sources_and_languages_are_judged_too(spark, sf0001):
+    """No source or language of this table has enough documents for estimates of its own."""
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet").select("doc_id", "quality")
+    judged = outliers.judge_documents(spark.read.parquet(f"{sf0001}/documents.parquet")).where("not base_failed")
+    found = judged.join(labels, "doc_id", "left").collect()
+    assert all(r.distance is not None for r in found)
+    assert {r.kept for r in found if r.quality == 1} == {True} and {r.kept for r in found if r.quality == 0} == {False}
+
+
+def test_small_source_is_judged_by_its_whole_language(spark, documents):
+    """Estimates of a language are the same whether its documents share one source or only some are in large ones."""
+    english = documents.where("lang = 'en'")
+    whole = {r.doc_id: r.distance for r in outliers.judge_documents(english.withColumn("source", F.lit("one"))).collect()}
+    split = english.withColumn("source", F.when(F.col("doc_id") % 10 == 0, "small").otherwise("large"))
+    small = {r.doc_id for r in split.where("source = 'small'").collect()}
+    found = {r.doc_id: r.distance for r in outliers.judge_documents(split).collect() if r.doc_id in small and not r.base_failed}
+    assert 0 < len(found) < 200
+    assert found == pytest.approx({doc: whole[doc] for doc in found})
+
+
 def plain_licences(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     places, labels = [], set()

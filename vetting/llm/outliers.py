@@ -4,8 +4,9 @@ Each document becomes a vector of transformed text statistics.  For every
 language and source, the location and spread of those vectors are estimated by
 the minimum covariance determinant: the three quarters of the documents that
 lie closest together decide, so junk cannot shift what counts as normal.  A
-document far from its group by Mahalanobis distance is rejected.  The estimates
-are refined by concentration steps that aggregate over all documents.
+document far from its group by Mahalanobis distance is rejected.  Small sources are judged
+by their whole language, small languages by all documents.  The estimates are
+refined by concentration steps that aggregate over all documents.
 """
 
 from __future__ import annotations
@@ -125,6 +126,24 @@ def _concentrate(rows: DataFrame, model: DataFrame, share: float) -> DataFrame:
     return _with_precision(inner.groupBy("group").agg(F.array(*means).alias("mean"), F.array(*covariances).alias("covariance")))
 
 
+def _judges(sound: DataFrame, least_rows: int) -> DataFrame:
+    """For every language ``l`` and source ``s``: the ``group`` that judges its documents, and all groups it ``counts_for``.
+
+    A source with fewer than ``least_rows`` documents is judged by its whole
+    language, and one of a language with fewer than that by all documents.
+    """
+    lang, source = F.coalesce("lang", F.lit("?")), F.coalesce("source", F.lit("?"))
+    sources = saved(sound.groupBy(lang.alias("l"), source.alias("s")).agg(F.count("*").alias("rows")), "outlier-sources")
+    languages = saved(sources.groupBy("l").agg(F.sum("rows").alias("lang_rows"), F.min("rows").alias("smallest")), "outlier-languages")
+    rare = not languages.where(F.col("lang_rows") < least_rows).isEmpty()
+    own, whole, everything = F.to_json(F.array("l", "s")), F.to_json(F.array("l")), F.lit("[]")
+    large, common = F.col("rows") >= least_rows, F.col("lang_rows") >= least_rows
+    counts_for = [F.when(large, own), F.when(common & (F.col("smallest") < least_rows), whole), F.when(F.lit(rare), everything)]
+    return saved(sources.join(languages, "l").select(
+        "l", "s", F.when(large, own).when(common, whole).otherwise(everything).alias("group"),
+        F.array_compact(F.array(*counts_for)).alias("counts_for")), "outlier-groups")
+
+
 def judge_documents(docs: DataFrame, cutoff: float = 60.0, share: float = 0.75, steps: int = 4, least_rows: int = 200) -> DataFrame:
     """``doc_id``, ``text_hash``, text counts, ``base_failed``, ``distance`` and ``kept`` for every row of ``docs``.
 
@@ -132,9 +151,10 @@ def judge_documents(docs: DataFrame, cutoff: float = 60.0, share: float = 0.75,
     of its words in repeated runs of eight.  Of the others, those whose squared
     distance from their language and source exceeds ``cutoff`` are rejected;
     distances are scaled so that a group's median is that of a normal sample.
-    Sources with fewer than ``least_rows`` documents of a language are judged
-    together, and where that group is too small as well, its documents stay and
-    have no distance.
+    A source with fewer than ``least_rows`` documents of a language is too small
+    for estimates of its own: those of the whole language judge it, or those of
+    all documents where the language is that small as well.  So every document
+    that passes the base rules has a distance.
 
     A NULL or empty text has no words and fails.  NULL languages and sources
     form groups of their own.  Repeated rows are judged alike; extra columns are
@@ -142,22 +162,17 @@ def judge_documents(docs: DataFrame, cutoff: float = 60.0, share: float = 0.75,
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = saved(text_statistics(docs).withColumn("base_failed", failed), "text-statistics")
-    sound = measured.where("not base_failed")
     lang, source = F.coalesce("lang", F.lit("?")), F.coalesce("source", F.lit("?"))
-    own = sound.groupBy(lang.alias("l"), source.alias("s")).agg(F.count("*").alias("rows")).where(F.col("rows") >= least_rows)
-    own = saved(own.select("l", "s", F.to_json(F.array("l", "s")).alias("own")), "outlier-groups")
-    grouped = measured.join(own, (lang == F.col("l")) & (source == F.col("s")), "left")
-    grouped = saved(grouped.withColumn("group", F.coalesce("own", F.to_json(F.array(lang)))).drop("l", "s", "own"), "grouped-statistics")
-    sound = grouped.where("not base_failed")
-    large = saved(sound.groupBy("group").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_rows).select("group"), "large-groups")
-    model = saved(_start(sound.join(large, "group")), "outlier-model")
+    groups = _judges(measured.where("not base_failed"), least_rows)
+    sound = measured.where("not base_failed").join(groups, (lang == F.col("l")) & (source == F.col("s"))).drop("l", "s")
+    sound = saved(sound, "grouped-statistics")
+    members = sound.select(F.explode("counts_for").alias("group"), "vector")
+    model = saved(_start(members), "outlier-model")
     for _ in range(steps):
-        model = saved(_concentrate(sound, model, share), "outlier-model")
-    scale = _distances(sound, model).groupBy("group").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale"))
+        model = saved(_concentrate(members, model, share), "outlier-model")
+    scale = _distances(members, model).groupBy("group").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale"))
     model = saved(model.join(scale, "group").withColumn("scale", F.greatest("scale", F.lit(0.5))), "outlier-model")
-    far = _distances(grouped.where("not base_failed").withColumn("passed", F.lit(True)), model)
-    judged = far.withColumn("distance", F.col("distance") / F.col("scale"))
+    judged = _distances(sound, model).withColumn("distance", F.col("distance") / F.col("scale"))
     columns = ["doc_id", "text_hash", *COUNTS, "base_failed"]
-    unjudged = grouped.join(model.select("group", F.lit(True).alias("modelled")), "group", "left").where("base_failed or modelled is null")
     return (judged.select(*columns, "distance", (F.col("distance") <= cutoff).alias("kept"))
-            .unionByName(unjudged.select(*columns, F.lit(None).cast("double").alias("distance"), (~F.col("base_failed")).alias("kept"))))
+            .unionByName(measured.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))))
