@@ -135,12 +135,44 @@ def test_licence_phrases_match_plain_python(documents, odd_documents, no_documen
     ("released under CC BY-SA 4.0", "cc-by-sa-4.0", 0.9),
     ("a license to use nothing", "", 0.0),
     ("mit license, or again the mit license", "mit", 0.5),
+    ("Released under the 3-clause BSD", "bsd-3-clause", 0.9),
+    ("MIT No Attribution", "mit-0", 0.5),
+    ("Creative\n * Commons Attribution 4.0", "cc-by-4.0", 0.5),
+    ("CC Attribution 4.0", "cc-by-4.0", 0.5),
 ])
 def test_overlapping_licence_findings(spark, text, labels, score):
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert (row.labels, row.score) == (labels, score)
 
 
+def examples(pattern):
+    """Every text that a pattern made of letters, [..], (?:..|..) and ? stands for."""
+    part = re.search(r"\(\?:([^()?\[]*)\)(\??)|\[(\w+)\]|([\w ,])\?", pattern)
+    if not part:
+        return {pattern}
+    group, optional, letters, letter = part.groups()
+    choices = [letter, ""] if letter else list(letters) if letters else group.split("|") + [""] * bool(optional)
+    return set().union(*(examples(pattern[: part.start()] + c + pattern[part.end() :]) for c in choices))
+
+
+def test_no_text_that_a_rule_matches_is_passed_over():
+    """Every wording of every rule has the words looked for first, and a keyword of its licence."""
+    rules = license_rules.rules()
+    gate, found, tried = re.compile(licenses.gate(rules)), set(), set()
+    for rule in rules:
+        texts = examples(rule.pattern)
+        assert all(gate.search(text.upper().replace(" ", "\n * ")) for text in texts)
+        found |= {(rule.label, text) for text in texts}
+        tried |= {(rule.label, text) for text in texts if rule.keyword in text}
+    assert found == tried
+
+
+def test_own_rules_need_no_licence_word(spark):
+    own = [license_rules.Rule("house", "house terms", "our house terms", 1, 0.6)]
+    row = licenses.scan_licenses(spark.createDataFrame([(1, "Under our House-Terms only")], "doc_id long, text string"), own).first()
+    assert (row.labels, row.score) == ("house", 0.6)
+
+
 def test_there_are_hundreds_of_valid_rules():
     rules = license_rules.rules()
     assert len(rules) > 200

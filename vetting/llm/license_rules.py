@@ -23,8 +23,8 @@ class Rule(NamedTuple):
 LICENSES = [
     ("apache-1.1", "apache", r"apache(?: software)? license (?:version |v)?1 1", "apache 1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? license,? ?(?:version |v)?2(?: 0)?", "apache 2 0"),
-    ("mit", "mit", r"(?:expat|mit) license", "mit"),
-    ("mit-0", "mit", r"mit no attribution(?: license)?", "mit 0"),
+    ("mit", "mit|expat", r"(?:expat|mit) license", "mit"),
+    ("mit-0", "no attribution", r"mit no attribution(?: license)?", "mit 0"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: license)?", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?", "bsd 4 clause"),
@@ -55,7 +55,7 @@ LICENSES = [
     ("openssl", "openssl", r"openssl license", "openssl"),
     ("php-3.01", "php", r"php license(?: (?:version |v)?3 01)?", "php 3 01"),
     ("ofl-1.1", "open font", r"(?:sil )?open font license(?: (?:version |v)?1 1)?", "ofl 1 1"),
-    ("odbl-1.0", "open database", r"open (?:data commons )?(?:open )?database license(?: (?:version |v)?1 0)?", "odbl 1 0"),
+    ("odbl-1.0", "database license", r"open (?:data commons )?(?:open )?database license(?: (?:version |v)?1 0)?", "odbl 1 0"),
     ("ms-pl", "microsoft public", r"microsoft public license", "ms pl"),
 ]
 
@@ -77,12 +77,12 @@ def _creative_commons():
     for words, letters in CREATIVE_COMMONS:
         for version in CREATIVE_COMMONS_VERSIONS:
             name = f"cc by{letters} {version}"
-            yield (name.replace(" ", "-")[:-2] + "." + version[-1], "creative commons|cc by",
+            yield (name.replace(" ", "-")[:-2] + "." + version[-1], "creative commons|cc by|cc attribution",
                    rf"(?:creative commons|cc) (?:attribution|by)(?:{words}|{letters}) {version}", name)
 
 
 def rules() -> list[Rule]:
-    """One rule per licence and way to state it, a few hundred in all; licences with two keywords have a rule for each."""
+    """One rule per licence and way to state it, a few hundred in all; licences with several keywords have a rule for each."""
     out = []
     for label, keywords, name, identifier in [*LICENSES, *_creative_commons()]:
         for keyword in keywords.split("|"):

@@ -8,6 +8,8 @@ equal spans the rule with the higher priority counts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from vetting.llm.license_rules import Rule, rules
 #: Phrases that are always reported, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-GATE = r"(?i)licen[cs]e|spdx|gpl|cc0|cc[- ]by|creative[ -]commons|wtfpl|[0-9]bsd"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -25,6 +26,21 @@ def _whole_words(pattern: str) -> str:
     return rf"(?<![^ ])(?:{pattern})(?![^ ])"
 
 
+def _needed(rule: Rule) -> str:
+    """Words without which ``rule`` finds nothing: "licen" where its pattern always has that, else its keyword."""
+    fixed, before = rule.pattern, None
+    while fixed != before:
+        fixed, before = re.sub(r"\([^()]*\)[?*]?", "", fixed), fixed
+    return "licen" if re.search(r"licen(?![?*{])", fixed) and "|" not in fixed else rule.keyword
+
+
+def gate(signatures: list[Rule]) -> str:
+    """Pattern that occurs in every text, as it is before normalising, where one of PHRASES or ``signatures`` can be found."""
+    needed = {*PHRASES, *map(_needed, signatures)}
+    shortest = sorted(n for n in needed if not any(other in n for other in needed - {n}))
+    return "(?i)" + "|".join(BETWEEN_WORDS.join(map(re.escape, n.split())) for n in shortest)
+
+
 def _spans(text, pattern):
     """Start and end of every match of ``pattern`` in ``text``, from the pieces between the matches."""
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
@@ -79,7 +95,7 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     signatures = rules() if signatures is None else signatures
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     plain = F.translate(F.trim(F.regexp_replace(text, BETWEEN_WORDS, " ")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(text.rlike(GATE), plain).alias("plain"))
+    rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(text.rlike(gate(signatures)), plain).alias("plain"))
 
     words = F.col("plain")
     phrases = F.array(*[F.struct(F.lit(_whole_words(p)).alias("pattern"), F.lit(label).alias("label")) for p, label in PHRASES.items()])
