@@ -73,6 +73,27 @@ def test_index_remembers_earlier_loads(spark):
     again.close()
 
 
+def test_index_keeps_its_buckets_under_other_settings(spark):
+    path, setting = work_dir(spark, "test-index"), "spark.sql.shuffle.partitions"
+    before, texts = spark.conf.get(setting), spark.range(60).selectExpr("id as doc_id", "concat('text ', id) as text")
+    try:
+        for partitions, kept in ((7, 60), (3, 0), (16, 0)):
+            spark.conf.set(setting, partitions)
+            index = digests.DigestIndex(spark, path)
+            assert index.add(texts).where("kept").count() == kept
+            assert index.buckets == 7 and index.entries().count() == 60
+            index.close()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_index_without_a_stored_number_of_buckets_needs_it_given(spark):
+    path = work_dir(spark, "test-index")
+    spark.range(1).selectExpr("'a' as digest", "id as keep_id", "id as group_size").write.parquet(path)
+    with pytest.raises(ValueError, match="buckets"):
+        digests.DigestIndex(spark, path)
+
+
 def test_exact_copies_of_odd_documents(odd_documents, no_documents):
     found = digests.deduplicate(odd_documents).collect()
     assert len(found) == odd_documents.count()

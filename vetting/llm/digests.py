@@ -19,6 +19,9 @@ from pyspark.sql.types import StringType
 from vetting.llm.tables import attach, saved
 from vetting.session import work_dir
 
+#: Holds an index's number of buckets; Spark's readers skip names that start with an underscore.
+BUCKETS_FILE = "_buckets"
+
 
 @F.pandas_udf(StringType())
 def text_digest(text: pd.Series) -> pd.Series:
@@ -30,14 +33,40 @@ class DigestIndex:
     """Digests of the documents kept so far: ``digest``, ``keep_id`` and ``group_size`` when first seen."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        """Open the index stored at ``path``, or start one with as many ``buckets`` as the session has shuffle partitions."""
+        """Open the index stored at ``path``, or start one with as many ``buckets`` as the session has shuffle partitions.
+
+        An index keeps the number of buckets it was started with, whatever is
+        given later.  Only for one whose folder does not tell that number must
+        ``buckets`` name it.
+        """
         self.spark, self.path = spark, path
         self.table = f"digest_index_{uuid.uuid4().hex}"
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._stored_buckets(buckets)
         spark.sql(f"CREATE TABLE {self.table} (digest STRING, keep_id BIGINT, group_size BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
         self.buckets = buckets
 
+    def _stored_buckets(self, buckets: int | None) -> int:
+        """The number of buckets stored with the index; where there is none, ``buckets`` or the default is stored."""
+        new_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        folder, file = new_path(self.path), new_path(f"{self.path}/{BUCKETS_FILE}")
+        store = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if store.exists(file):
+            stream = store.open(file)
+            try:
+                return stream.readInt()
+            finally:
+                stream.close()
+        if not buckets and store.exists(folder) and len(store.listStatus(folder)):
+            raise ValueError(f"{self.path} does not tell its number of buckets; give the one it was started with")
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        stream = store.create(file, False)
+        try:
+            stream.writeInt(buckets)
+        finally:
+            stream.close()
+        return buckets
+
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
 
