@@ -145,6 +145,23 @@ def test_overlapping_licence_findings(spark, text, labels, score):
     assert (row.labels, row.score) == (labels, score)
 
 
+def test_grants_and_notices_without_a_name_or_identifier(spark):
+    cases = {
+        "Permission is hereby granted, free of charge": "mit",
+        "# Permission is hereby granted, free of charge, to any person or organization\n# obtaining a copy of the software": "bsl-1.0",
+        "Redistribution and use in source and binary forms": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "0bsd",
+        "Permission to use, copy, modify, and distribute this software for any\n * purpose with or without fee is hereby granted, provided that the above\n * copyright notice": "isc",
+        "GNU General Public License as published by\n the Free Software Foundation, either version 3 of the License": "gpl,gpl-3.0",
+        "GNU Lesser General Public\n License as published by the Free Software Foundation; either\n version 2.1 of the License": "gpl,lgpl-2.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0.": "mpl-2.0",
+        "redistribution of wealth, and permission to speak is granted": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(cases.values()))
+    assert {r.score for r in found if r.labels} == {0.9}
+
+
 def examples(pattern):
     """Every text that a pattern made of letters, [..], (?:..|..) and ? stands for."""
     part = re.search(r"\(\?:([^()?\[]*)\)(\??)|\[(\w+)\]|([\w ,])\?", pattern)

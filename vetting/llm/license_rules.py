@@ -72,6 +72,37 @@ IN_PROSE = [
 ]
 BY_IDENTIFIER = [(r"spdx license identifier ", 4, 1.0), (r"license ", 2, 0.8)]
 
+_FOUNDATION = r"(?: as)? published by the free software foundation (?:either )?version "
+_USE = r"permission to use copy modify (?:and |and or )?distribute this software "
+
+#: label, keyword, what the licence or its usual notice says without naming an identifier, how surely that grants it.
+#: Of wordings that start alike the longest in the text counts, so the shorter one has the licence that says no more.
+TEXTS = [
+    ("mit", "hereby granted", r"permission is hereby granted free of charge(?: to any person obtaining a copy of this software)?", 0.9),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software", 0.9),
+    ("ofl-1.1", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of the font software", 0.9),
+    ("0bsd", "hereby granted", _USE + r"for any purpose with or without fee is hereby granted", 0.9),
+    ("isc", "hereby granted", _USE + r"for any purpose with or without fee is hereby granted provided that the above copyright notice", 0.9),
+    ("hpnd", "hereby granted", _USE + r"and its documentation for any purpose (?:and )?without fee is hereby granted", 0.9),
+    ("postgresql", "hereby granted", _USE + r"and its documentation for any purpose without fee and without a written agreement is hereby granted", 0.9),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms(?: with or without modification are permitted)?", 0.9),
+    ("bsd-3-clause", "endorse or promote", r"contributors may be used to endorse or promote products derived from this software", 0.7),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display", 0.7),
+    ("zlib", "held liable", r"without any express or implied warranty in no event will the authors be held liable", 0.7),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 0.9),
+    ("cc0-1.0", "neighboring rights", r"waived all copyright and related or neighboring rights", 0.9),
+    ("apache-2.0", "hereby grants", r"subject to the terms and conditions of this license each contributor hereby grants to you a perpetual", 0.9),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? 2 0", 0.9),
+    ("wtfpl", "verbatim or modified", r"permitted to copy and distribute verbatim or modified copies of this license document", 0.9),
+    ("gpl-1.0", "free software foundation", r"(?:gnu )?general public license" + _FOUNDATION + "1", 0.9),
+    ("gpl-2.0", "free software foundation", r"(?:gnu )?general public license" + _FOUNDATION + "2", 0.9),
+    ("gpl-3.0", "free software foundation", r"(?:gnu )?general public license" + _FOUNDATION + "3", 0.9),
+    ("lgpl-2.0", "free software foundation", r"(?:gnu )?(?:library|lesser) general public license" + _FOUNDATION + "2", 0.9),
+    ("lgpl-2.1", "free software foundation", r"(?:gnu )?lesser general public license" + _FOUNDATION + "2 1", 0.9),
+    ("lgpl-3.0", "free software foundation", r"(?:gnu )?lesser general public license" + _FOUNDATION + "3", 0.9),
+    ("agpl-3.0", "free software foundation", r"(?:gnu )?affero general public license" + _FOUNDATION + "3", 0.9),
+]
+
 
 def _creative_commons():
     for words, letters in CREATIVE_COMMONS:
@@ -82,8 +113,11 @@ def _creative_commons():
 
 
 def rules() -> list[Rule]:
-    """One rule per licence and way to state it, a few hundred in all; licences with several keywords have a rule for each."""
-    out = []
+    """One rule per licence and way to state it, a few hundred in all; licences with several keywords have a rule for each.
+
+    TEXTS add the grants and notices that stand in files which name no licence or put other words before its version.
+    """
+    out = [Rule(label, keyword, pattern, 3, weight) for label, keyword, pattern, weight in TEXTS]
     for label, keywords, name, identifier in [*LICENSES, *_creative_commons()]:
         for keyword in keywords.split("|"):
             out += [Rule(label, keyword, before + name, priority, weight) for before, priority, weight in IN_PROSE]

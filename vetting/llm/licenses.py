@@ -86,7 +86,8 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     ``last_word``, where the first and last of them start; ``base_labels`` and
     ``labels`` (those and the rules' own), sorted and joined by commas; and
     ``score``, how surely the text grants a licence: 0 for no finding, 0.5 for
-    a name alone, up to 1 for a machine-readable identifier.
+    a name alone, 0.9 for the usual words of a grant, up to 1 for a
+    machine-readable identifier.
 
     A NULL or empty text has no words and no labels.  Words are runs of letters,
     digits and non-ASCII characters; A-Z count as lower case.  Repeated rows are
