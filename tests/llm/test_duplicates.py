@@ -73,6 +73,21 @@ def test_index_remembers_earlier_loads(spark):
     again.close()
 
 
+def test_several_loads_keep_what_a_single_load_keeps(spark, documents):
+    single = digests.deduplicate(documents).where("kept").collect()
+    index, kept, known = digests.DigestIndex(spark, work_dir(spark, "test-index")), {}, 0
+    for load in range(3):
+        found = index.add(documents.where(f"doc_id % 3 = {load}")).collect()
+        known += sum(r.text_sha256 in kept for r in found)
+        new = {r.text_sha256: r.doc_id for r in found if r.kept}
+        assert not new.keys() & kept.keys()
+        kept |= new
+        assert all(r.keep_id == kept[r.text_sha256] for r in found)
+    assert known > 0 and kept.keys() == {r.text_sha256 for r in single}
+    assert index.entries().count() == len(single)
+    index.close()
+
+
 def test_index_keeps_its_buckets_under_other_settings(spark):
     path, setting = work_dir(spark, "test-index"), "spark.sql.shuffle.partitions"
     before, texts = spark.conf.get(setting), spark.range(60).selectExpr("id as doc_id", "concat('text ', id) as text")
