@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetting.llm import bpe, digests, licenses, lines, ngrams, outliers, packing, shards, token_counts, warc
+from vetting.llm import bpe, clusters, digests, divergence, licenses, lines, ngrams, outliers, packing, shards, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,18 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find licence phrases and signatures in every document."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings around 16 centroids."""
+    return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the word use of every two sources of a language, with the terms that mark each source."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
