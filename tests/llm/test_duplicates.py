@@ -148,6 +148,17 @@ def test_near_copies_match_comparing_all_pairs(documents, texts, size, threshold
     assert found == near_groups(texts, size, threshold)
 
 
+def test_a_large_group_of_near_copies_is_cut_and_stays_whole(spark):
+    """Made up: 2,000 and 20 variants of two texts that share half of their words, searched in eight blocks."""
+    def variants(first, last, start):
+        words = " ".join(f"w{i}" for i in range(start, start + 60))
+        text = f"concat_ws(' ', transform(split('{words}', ' '), (w, i) -> if(i = id % 60, concat(w, 'x', id), w)))"
+        return spark.range(first, last).selectExpr("id as doc_id", f"{text} as text")
+
+    found = ngrams.near_duplicates(variants(0, 2000, 0).unionByName(variants(5000, 5020, 30)), size=1, threshold=90, block_shingles=15_000).collect()
+    assert {(r.doc_id < 5000, r.component_id) for r in found} == {(True, 0), (False, 5000)} and len(found) == 2020
+
+
 def test_near_copies_of_odd_documents(odd_documents, no_documents):
     found = ngrams.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()

@@ -94,7 +94,7 @@ def test_items_go_to_the_tightest_compatible_bin():
 @pytest.mark.parametrize("name", ["documents", "odd_documents", "no_documents"])
 def test_every_byte_is_packed_once(request, name):
     docs = request.getfixturevalue(name)
-    pieces = packing.pack_documents(docs, capacity=1000, rows_per_task=300).collect()
+    pieces = packing.pack_documents(docs, capacity=1000, rows_per_run=300).collect()
     sizes = Counter()
     for r in docs.select("doc_id", "text").collect():
         sizes[r.doc_id] += len((r.text or "").encode())

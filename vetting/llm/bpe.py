@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vetting.llm.tables import id_number, id_text
+
 #: Words remembered by one task process; beyond this the memory starts afresh.
 REMEMBERED = 400_000
 
@@ -246,8 +248,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, texts_per_step: int = 200)
             for at in range(0, len(batch), texts_per_step):
                 part = batch.iloc[at : at + texts_per_step]
                 ids = encoder.encode([t or "" for t in part["text"]])
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [i.tobytes() for i in ids],
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [i.tobytes() for i in ids],
                                     "decoded": [encoder.decode(i) for i in ids]})
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(
-        encode, "doc_id long, ids binary, decoded string")
+    encoded = docs.select(id_text("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(encode, "doc_id string, ids binary, decoded string")
+    return encoded.select(id_number("doc_id"), "ids", "decoded")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vetting.llm.tables import attach, saved
+from vetting.llm.tables import attach, remove, saved
 from vetting.session import work_dir
 
 #: Holds an index's number of buckets; Spark's readers skip names that start with an underscore.
@@ -30,7 +30,7 @@ def text_digest(text: pd.Series) -> pd.Series:
 
 
 class DigestIndex:
-    """Digests of the documents kept so far: ``digest``, ``keep_id`` and ``group_size`` when first seen."""
+    """Digests of the documents kept so far: ``digest``, ``keep_id``, ``group_size`` and ``load`` when first seen."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """Open the index stored at ``path``, or start one with as many ``buckets`` as the session has shuffle partitions.
@@ -42,7 +42,7 @@ class DigestIndex:
         self.spark, self.path = spark, path
         self.table = f"digest_index_{uuid.uuid4().hex}"
         buckets = self._stored_buckets(buckets)
-        spark.sql(f"CREATE TABLE {self.table} (digest STRING, keep_id BIGINT, group_size BIGINT) USING parquet "
+        spark.sql(f"CREATE TABLE {self.table} (digest STRING, keep_id BIGINT, group_size BIGINT, load STRING) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
         self.buckets = buckets
 
@@ -74,7 +74,7 @@ class DigestIndex:
         """Take the table out of the session's catalog; its files stay at ``path``."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, load: str | None = None) -> DataFrame:
         """Append what ``docs`` (``doc_id``, ``text``) has new and return the verdict on every row.
 
         Texts are equal when they are identical after lower-casing A-Z.  Of
@@ -84,15 +84,21 @@ class DigestIndex:
         ``doc_id``, ``keep_id``, ``group_size`` (rows of ``docs`` with the
         text), ``kept`` and ``text_sha256``.
 
+        ``load`` names the load.  If storing its verdicts fails after the index
+        was written, the same documents can be added again under the same name:
+        what the index has from that load does not count as earlier.
+
         NULL counts as an empty text.  Of fully repeated rows every one is
         marked as kept, since doc_id is all that tells rows apart.  Where no
         row of a group has a doc_id, ``keep_id`` is NULL and its rows stay.
         """
         rows = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text").cast("string")).alias("digest")), "digests")
         groups = saved(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")
-        known = self.entries().select("digest", F.col("keep_id").alias("earlier_id"), F.lit(True).alias("earlier"))
+        load = load or uuid.uuid4().hex
+        earlier_loads = self.entries().where(~F.col("load").eqNullSafe(F.lit(load)))
+        known = earlier_loads.select("digest", F.col("keep_id").alias("earlier_id"), F.lit(True).alias("earlier"))
         groups = saved(groups.join(known.hint("merge"), "digest", "left"), "digest-verdicts")
-        new = groups.join(self.entries().hint("merge"), "digest", "left_anti").select("digest", "keep_id", "group_size")
+        new = groups.join(self.entries().hint("merge"), "digest", "left_anti").select("digest", "keep_id", "group_size", F.lit(load).alias("load"))
         (new.repartition(self.buckets, "digest").write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
         earlier = F.coalesce("earlier", F.lit(False))
@@ -104,8 +110,10 @@ class DigestIndex:
 def deduplicate(docs: DataFrame) -> DataFrame:
     """The verdict of a new index on every row of ``docs``; see ``DigestIndex.add``."""
     spark = docs.sparkSession
-    index = DigestIndex(spark, work_dir(spark, "digest-index"))
+    folder = work_dir(spark, "digest-index")
+    index = DigestIndex(spark, folder)
     try:
         return index.add(docs)
     finally:
         index.close()
+        remove(spark, folder)

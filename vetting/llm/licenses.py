@@ -18,6 +18,9 @@ from vetting.llm.license_rules import Rule, rules
 #: Phrases that are always reported, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Matches of one rule whose places are listed together.
+RUN = 300
+
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -43,16 +46,23 @@ def gate(signatures: list[Rule]) -> str:
 
 def _spans(text, pattern):
     """Start and end of every match of ``pattern`` in ``text``, from the pieces between the matches."""
-    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
+    lengths = F.filter(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda before, match: F.struct(
+        F.length(before).alias("before"), F.length(match).alias("own"))), lambda x: x["own"].isNotNull())
     none = F.array().cast("array<struct<start:int,stop:int>>")
 
-    def add(state, i):
-        start = state["at"] + F.length(F.get(between, i))
-        stop = start + F.length(F.get(found, i))
-        return F.struct(stop.alias("at"), F.array_append(state["spans"], F.struct(start.alias("start"), stop.alias("stop"))).alias("spans"))
+    def add(state, x):
+        start = state["at"] + x["before"]
+        return F.struct((start + x["own"]).alias("at"), F.array_append(state["spans"], F.struct(start.alias("start"), (start + x["own"]).alias("stop"))).alias("spans"))
+
+    # Lists grow by copying, so spans are listed for RUN matches at a time.
+    def add_run(state, run):
+        return F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("spans")), add,
+                           lambda s: F.struct(s["at"].alias("at"), F.array_append(state["runs"], s["spans"]).alias("runs")))
 
-    places = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(places, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    runs = F.get(F.transform(F.array(lengths), lambda all: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all), F.lit(1)), F.lit(RUN)), lambda at: F.slice(all, at, F.lit(RUN)))), F.lit(0))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,stop:int>>>").alias("runs"))
+    return F.aggregate(runs, start, add_run, lambda state: F.flatten(state["runs"]))
 
 
 def _findings(text, signatures: list[Rule]):

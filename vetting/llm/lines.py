@@ -37,7 +37,7 @@ def _long_enough(key: bytes, least: int) -> bool:
 
 def _identified(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
+    return docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
                        F.xxhash64(text).alias("text_hash"), text.alias("whole"))
 
 
@@ -167,5 +167,5 @@ def drop_shared_lines(docs: DataFrame, least_length: int = 20, least_documents:
     that loses every line keeps an empty text.
     """
     bitmaps = keep_bitmaps(docs, least_length, least_documents)
-    rows = _identified(docs.select("doc_id", "text")).join(bitmaps, ["doc", "text_hash"], "left")
+    rows = _identified(docs).join(bitmaps, ["doc", "text_hash"], "left")
     return rows.select("doc_id", _cut("whole", "keep").alias("cut")).select("doc_id", "cut.*")

@@ -11,8 +11,12 @@ rarely have a whole bucket in common, so families stay small.
 Search.  Within a family, each document is a T-occurrence query over inverted
 lists from shingle to documents (DivideSkip): the short lists are merged and
 counted, documents that cannot reach the required overlap fall out, and only
-the rest are looked up in the long lists.  A family too large for one task is
-cut into blocks, and every two blocks meet in one task.
+the rest are looked up in the long lists.  Documents that are connected already
+need not find each other, so those of the largest group are not asked about.
+
+A family too large for one task is cut into blocks, each of which also gets the
+family's first document, its head.  What is connected to the head in its own
+block is connected everywhere; only the others then meet all blocks.
 """
 
 from __future__ import annotations
@@ -29,9 +33,6 @@ from pyspark.sql import functions as F
 from vetting.llm.tables import attach, briefly_saved, components, saved
 from vetting.llm.words import mix, shingle_set
 
-#: Ids from here on stand for rows without a doc_id.
-NO_ID = 2**62
-
 
 def _bucket_counts(n: int, threshold: int) -> set[int]:
     """The numbers of buckets under which a set of n shingles is listed, one for each size a smaller partner may have."""
@@ -60,15 +61,21 @@ def _signatures(shingles: np.ndarray, threshold: int) -> list[int]:
     return np.concatenate(out).view(np.int64).tolist()
 
 
+#: Sets that are compared with all others before the largest group is known.
+FIRST_ASKED = 16
+
+#: What tells the rows of a table apart: doc_id (0 where there is none), whether there is one, and a hash of the text.
+ROW = ["doc", "named", "text_hash"]
+
+
 def _identified(docs: DataFrame) -> DataFrame:
-    """``node`` (doc_id, or a number from NO_ID on without one), ``text_hash`` and ``text`` of each row."""
-    text = F.col("text").cast("string")
-    node = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(NO_ID)))
-    return docs.select(node.alias("node"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    """The columns of ROW and ``text`` of each row."""
+    text, doc_id = F.col("text").cast("string"), F.col("doc_id").cast("long")
+    return docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc"), doc_id.isNotNull().alias("named"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
 def shingle_profiles(docs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """Per row: its ids, number of distinct shingles, digest of the set and its signatures."""
+    """Per row: the columns of ROW, number of distinct shingles, digest of the set and its signatures."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,10 +85,10 @@ def shingle_profiles(docs: DataFrame, size: int, threshold: int) -> DataFrame:
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                 rows.append((len(shingles), digest, _signatures(shingles, threshold)))
             found = pd.DataFrame(rows, columns=["n_shingles", "digest", "signatures"], index=batch.index)
-            yield pd.concat([batch[["node", "text_hash"]], found], axis=1)
+            yield pd.concat([batch[ROW], found], axis=1)
 
     return _identified(docs).mapInPandas(
-        profile, "node long, text_hash long, n_shingles long, digest binary, signatures array<long>")
+        profile, "doc long, named boolean, text_hash long, n_shingles long, digest binary, signatures array<long>")
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +98,7 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows are always returned, and a row without a node names their head here.
     """
     def rows(signs, nodes, heads) -> pd.DataFrame:
-        return pd.DataFrame({"signature": signs, "node": nodes, "head": heads})
+        return pd.DataFrame({"signature": signs, "node": pd.array(nodes, "Int64"), "head": heads})
 
     signature = head = None
     alone = False  # the last signature so far has one row, which was not returned yet
@@ -116,17 +123,17 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows([signature, signature][: 1 + alone], [None, head][: 1 + alone], [head, head][: 1 + alone])
 
 
-def _candidate_groups(profiles: DataFrame) -> DataFrame:
+def _candidate_groups(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     """``node`` and ``family``: every two different sets with a common signature are together in some family.
 
-    Equal sets have equal signatures, so the smallest node stands for all of them.
+    Equal sets have equal signatures, so the one ``node`` that they have in ``classes`` stands for all of them.
 
     All documents that share a signature could search each other, but near
     copies share many.  So each document joins the family of the smallest head
     among its signatures, and only a signature whose documents are then in
     different families gets a family of its own.
     """
-    sets = profiles.groupBy("digest").agg(F.min("node").alias("node"), F.first("signatures").alias("signatures"))
+    sets = profiles.groupBy("digest").agg(F.first("signatures").alias("signatures")).join(classes.select("digest", "node"), "digest")
     postings = sets.select(F.explode("signatures").alias("signature"), "node")
     ordered = postings.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
     found = saved(ordered.mapInPandas(_shared, "signature long, node long, head long"), "shared-signatures")
@@ -159,8 +166,9 @@ class _Forest:
 def link_similar(sets: list[np.ndarray], threshold: int) -> np.ndarray:
     """For sorted distinct hash sets in order of size, the smallest index each is connected to by links.
 
-    A link is 100 * intersection >= threshold * union.  A set already
-    connected to a candidate is not compared with it again.
+    A link is 100 * intersection >= threshold * union.  A few sets of all sizes
+    are compared with all others first.  Sets that are then in the largest
+    group need no comparison of their own: any set outside it is compared with them.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -171,20 +179,22 @@ def link_similar(sets: list[np.ndarray], threshold: int) -> np.ndarray:
     heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     names, lengths = ordered[heads], np.diff(np.append(heads, len(ordered)))
     forest = _Forest(n)
-    for i in range(1, n):
+
+    def link(i: int) -> None:
+        """Connect set i with all that are similar to it."""
         needed = -(-threshold * sizes[i] // 100)
-        first = int(np.searchsorted(sizes, needed))
-        if first >= i:
-            continue
+        first, end = np.searchsorted(sizes, needed), np.searchsorted(sizes, sizes[i] * 100 // threshold, "right")
+        if end - first < 2:
+            return
         at = np.searchsorted(names, sets[i])
         at = at[np.argsort(lengths[at], kind="stable")]
         # DivideSkip: the longest lists are probed, fewer of them than the overlap that is needed.
         long = min(needed - 1, int(needed / (0.01 * math.log2(lengths[at[-1]] + 1) + 1)))
         short = at[: len(at) - long]
         merged = np.concatenate([lists[heads[k] : heads[k] + lengths[k]] for k in short])
-        counts = np.bincount(merged, minlength=n)[:i]
+        counts = np.bincount(merged, minlength=n)
         found = np.flatnonzero(counts >= needed - long)
-        found = found[found >= first]
+        found = found[(found >= first) & (found < end) & (found != i)]
         left = long
         for k in at[len(at) - long :][::-1]:
             if not len(found):
@@ -201,36 +211,63 @@ def link_similar(sets: list[np.ndarray], threshold: int) -> np.ndarray:
         shared = counts[found]
         for j in found[100 * shared >= threshold * (sizes[i] + sizes[found] - shared)]:
             forest.join(i, int(j))
+
+    asked = set(np.linspace(0, n - 1, min(n - 1, FIRST_ASKED), dtype=int).tolist())
+    for i in asked:
+        link(i)
+    largest = int(np.bincount([forest.root(i) for i in range(n)]).argmax())
+    for i in range(n):
+        if i not in asked and len(asked) < n - 1 and forest.root(i) != forest.root(largest):
+            link(i)
+            asked.add(i)
     return np.array([forest.root(i) for i in range(n)])
 
 
 def _search(size: int, threshold: int):
+    """For the documents of one block: each ``node`` with the ``root`` it is connected to, and whether the head is elsewhere."""
+
     def search(group: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(text, size) for text in group["text"]]
         order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
         nodes = group["node"].to_numpy()[order]
         roots = link_similar([sets[i] for i in order], threshold)
-        linked = roots != np.arange(len(roots))
-        return pd.DataFrame({"a": nodes[linked], "b": nodes[roots[linked]]})
+        head = roots[nodes == group["head"].iloc[0]]
+        return pd.DataFrame({"node": nodes, "root": nodes[roots], "loose": ~np.isin(roots, head)})
 
     return search
 
 
 def _family_links(docs: DataFrame, families: DataFrame, size: int, threshold: int, block_shingles: int) -> DataFrame:
-    """Edges that connect what the links inside families connect."""
-    weights = families.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
+    """Edges ``a, b`` that connect what the links inside families connect."""
+    weights = families.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"), F.min("node").alias("head"))
     blocks = F.ceil(F.col("weight") / F.lit(block_shingles)).cast("int")
-    members = (attach(families, saved(weights, "family-sizes"), "family", "members")
-               .select("node", "text_hash", "family", blocks.alias("blocks"))
-               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
-    meetings = (_identified(docs).join(members, ["node", "text_hash"])
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("node", "text", "family", F.least("block", "other").alias("low"),
-                        F.greatest("block", "other").alias("high")))
-    return meetings.groupBy("family", "low", "high").applyInPandas(_search(size, threshold), "a long, b long")
-
-
-def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, block_shingles: int = 2_000_000) -> DataFrame:
+    members = attach(families, saved(weights, "family-sizes"), "family", "members").select(*ROW, "node", "n_shingles", "family", "head", blocks.alias("blocks"))
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+
+    def searched(rows: DataFrame, groups: list[str]) -> DataFrame:
+        texts = _identified(docs).join(rows, ROW).select("node", "text", "head", *groups)
+        return texts.groupBy(*groups).applyInPandas(_search(size, threshold), "node long, root long, loose boolean")
+
+    in_blocks = members.withColumn("block", F.explode(F.when(F.col("node") == F.col("head"), every_block).otherwise(F.array("block"))))
+    found = saved(searched(in_blocks, ["family", "block"]), "block-links")
+    edges = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+    divided = saved(members.where("blocks > 1"), "divided-families")
+    loose = saved(divided.join(found.where("loose").select("node").distinct(), "node"), "loose-documents")
+    if loose.isEmpty():
+        return edges
+    parts = loose.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("parts"), F.count("*").alias("rows"))
+    parts = saved(parts, "loose-sizes")
+    # Every loose document meets all documents of its family: those of each block, one part of the loose ones at a time.
+    apart = attach(loose, parts, "family", "rows").withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int")).withColumn("block", F.explode(every_block))
+    rest = divided.join(parts, "family").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    columns = [*ROW, "node", "head", "family", "part", "block"]
+    met = searched(apart.select(columns).unionByName(rest.select(columns)), ["family", "part", "block"])
+    return edges.unionByName(met.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, block_shingles: int = 250_000) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the group of near copies it belongs to.
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -240,26 +277,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, block_s
 
     A text of fewer than ``size`` words has its whole word sequence as its one
     shingle.  A text without words, or NULL, is linked with nothing.  Rows that
-    share a doc_id count as one document for linking.  A row without a doc_id
-    can be linked; component_id is NULL if no member of its group has an id.
-    Extra columns are ignored; an empty table gives an empty result.
+    share a doc_id are linked only by their texts.  A row without a doc_id can
+    be linked; component_id is NULL if no member of its group has an id.  Extra
+    columns are ignored; an empty table gives an empty result.
     """
-    first = F.min_by(F.struct("text_hash", "n_shingles"), F.struct("node", "text_hash")).alias("first")
+    doc_id = F.when(F.col("named"), F.col("doc"))
     with briefly_saved(shingle_profiles(docs, size, threshold), "signed-profiles") as signed:
         profiles = saved(signed.drop("signatures"), "shingle-profiles")
         filled = profiles.where("n_shingles > 0")
-        classes = saved(filled.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("members"), first)
-                        .select("digest", "node", "members", "first.*"), "shingle-classes")
-        candidates = _candidate_groups(signed.where("n_shingles > 0"))
-        families = saved(classes.select("node", "text_hash", "n_shingles").join(candidates, "node"), "families")
-    grouped = components(_family_links(docs, families, size, threshold, block_shingles))
-    grouped = saved(classes.select("digest", "node", "members").join(grouped, "node", "left")
-                    .select("digest", "members", F.coalesce("component", "node").alias("component")), "shingle-groups")
-    narrow = ["node", "text_hash", "n_shingles", "component"]
-    found = (attach(filled, grouped, "digest", "members").select(narrow)
-             .unionByName(profiles.where("n_shingles = 0").withColumn("component", F.col("node")).select(narrow)))
-
-    def known(column: str):
-        return F.when(F.col(column) < NO_ID, F.col(column))
-
-    return found.select(known("node").alias("doc_id"), "n_shingles", known("component").alias("component_id"), "text_hash")
+        # Documents with equal sets form a class; its node, a number of its own, stands for it in all searches.
+        first = F.min_by(F.struct(*ROW, "n_shingles"), F.struct(*ROW)).alias("first")
+        classes = filled.groupBy("digest").agg(F.count("*").alias("members"), F.min(doc_id).alias("least_id"), first)
+        classes = saved(classes.select("digest", F.monotonically_increasing_id().alias("node"), "members", "least_id", "first.*"), "shingle-classes")
+        candidates = _candidate_groups(signed.where("n_shingles > 0"), classes)
+        families = saved(classes.select(*ROW, "node", "n_shingles").join(candidates, "node"), "families")
+    linked = components(_family_links(docs, families, size, threshold, block_shingles))
+    linked = saved(classes.select("digest", "node", "members", "least_id").join(linked, "node", "left")
+                   .select("digest", "members", "least_id", F.coalesce("component", "node").alias("component")), "linked-classes")
+    groups = saved(linked.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("classes")), "shingle-groups")
+    placed = saved(attach(linked.select("digest", "members", "component"), groups, "component", "classes").select("digest", "members", "component_id"), "placed-classes")
+    columns = [doc_id.alias("doc_id"), "n_shingles", "component_id", "text_hash"]
+    return (attach(filled, placed, "digest", "members").select(columns)
+            .unionByName(profiles.where("n_shingles = 0").withColumn("component_id", doc_id).select(columns)))

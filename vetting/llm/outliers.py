@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetting.llm.tables import saved
+from vetting.llm.tables import id_number, id_text, saved
 from vetting.llm.words import SPACE, window_hashes, word_hashes
 
 SYMBOL = np.zeros(256, dtype=bool)
@@ -74,8 +74,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     kept = [F.col(c).cast("string").alias(c) for c in ("lang", "source", "text")]
     schema = ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"), *kept).mapInPandas(
-        measure, f"doc_id long, text_hash long, lang string, source string, {schema}, vector array<double>")
+    measured = docs.select(id_text("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"), *kept).mapInPandas(
+        measure, f"doc_id string, text_hash long, lang string, source string, {schema}, vector array<double>")
+    return measured.select(id_number("doc_id"), *measured.columns[1:])
 
 
 def _pairs():

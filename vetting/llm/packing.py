@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetting.llm.tables import saved
+from vetting.llm.tables import id_number, id_text, saved
 
 
 class Bins:
@@ -72,44 +72,55 @@ def pack(lengths: list[int], sources: list, clusters: list, capacity: int) -> li
     return out
 
 
-def pack_documents(docs: DataFrame, capacity: int = 8192, rows_per_task: int = 20_000) -> DataFrame:
+def _filled(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """The pieces of ``items`` with their place in bins of their own."""
+    sizes = items["size"].astype("int64")
+    rest = sizes % capacity
+    packed = items[rest > 0]
+    places = pack(rest[rest > 0].tolist(), packed["source"].tolist(), packed["cluster"].tolist(), capacity)
+    ends = pd.DataFrame({"bin": [b for b, _ in places], "offset": [o for _, o in places], "doc_id": packed["doc_id"],
+                         "start": (sizes - rest)[rest > 0], "length": rest[rest > 0]})
+    first = max((b for b, _ in places), default=-1) + 1
+    whole = (sizes // capacity).to_numpy()
+    begins = np.repeat(np.cumsum(whole) - whole, whole)
+    full = pd.DataFrame({"bin": first + np.arange(whole.sum()), "offset": 0, "doc_id": items["doc_id"].repeat(whole),
+                         "start": (np.arange(whole.sum()) - begins) * capacity, "length": capacity})
+    empty = pd.DataFrame({"bin": None, "offset": None, "doc_id": items["doc_id"][sizes == 0], "start": 0, "length": 0})
+    return pd.concat([part.astype({"bin": "Int64", "offset": "Int64"}) for part in (ends, full, empty)])
+
+
+def pack_documents(docs: DataFrame, capacity: int = 8192, rows_per_run: int = 20_000, task_bytes: int = 1 << 30) -> DataFrame:
     """Pack the texts of ``docs`` (``doc_id``, ``text``, ``source``) into sequences of ``capacity`` bytes.
 
     A text longer than a sequence fills whole sequences first; only its rest is
     packed with others.  No sequence holds two packed pieces of one source or of
-    equal texts (A-Z lower-cased).  Rows are dealt evenly over tasks of about
-    ``rows_per_task`` rows, each with bins of its own.
+    equal texts (A-Z lower-cased).  Rows are dealt evenly over tasks, about one
+    for each ``task_bytes`` of text but as many as a shuffle has while there are
+    rows enough; a task packs runs of about ``rows_per_run`` rows one by one.
 
-    Returns one row per piece: ``sequence`` (task and bin), ``offset`` in the
+    Returns one row per piece: ``sequence`` (task, run and bin), ``offset`` in the
     sequence, ``doc_id``, ``start`` in the text's UTF-8 bytes and ``length``.  A
     NULL or empty text has one piece of length 0 without a sequence.  NULL
     sources count as one source; repeated rows are packed like copies.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = saved(docs.select("doc_id", F.octet_length(text).cast("long").alias("size"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+    rows = saved(docs.select(id_text("doc_id"), F.octet_length(text).cast("long").alias("size"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
                              F.xxhash64(F.lower(text)).alias("cluster")), "packing-items")
-    tasks = max(1, math.ceil(rows.count() / rows_per_task))
+    count, held = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(math.ceil(count / rows_per_run), max(shuffled, math.ceil(held / task_bytes))))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items = pd.concat([pd.DataFrame(columns=["doc_id", "size", "source", "cluster", "task"]), *batches], ignore_index=True)
-        if not len(items):
-            return
-        task = int(items["task"].iloc[0])
-        sizes = items["size"].astype("int64")
-        rest = sizes % capacity
-        packed = items[rest > 0]
-        places = pack(rest[rest > 0].tolist(), packed["source"].tolist(), packed["cluster"].tolist(), capacity)
-        yield pd.DataFrame({"task": task, "bin": [b for b, _ in places], "offset": [o for _, o in places], "doc_id": packed["doc_id"],
-                            "start": (sizes - rest)[rest > 0], "length": rest[rest > 0]})
-        first = max((b for b, _ in places), default=-1) + 1
-        whole = (sizes // capacity).to_numpy()
-        begins = np.repeat(np.cumsum(whole) - whole, whole)
-        yield pd.DataFrame({"task": task, "bin": first + np.arange(whole.sum()), "offset": 0, "doc_id": items["doc_id"].repeat(whole),
-                            "start": (np.arange(whole.sum()) - begins) * capacity, "length": capacity})
-        empty = items["doc_id"][sizes == 0]
-        yield pd.DataFrame({"task": task, "bin": None, "offset": None, "doc_id": empty, "start": 0, "length": 0})
-
-    dealt = rows.repartition(tasks).withColumn("task", F.spark_partition_id())
-    pieces = dealt.mapInPandas(fill, "task int, bin long, offset long, doc_id long, start long, length long")
-    sequence = F.when(F.col("bin").isNotNull(), F.format_string("%d-%d", "task", "bin"))
-    return pieces.select(sequence.alias("sequence"), "offset", "doc_id", "start", "length")
+        run, waiting = 0, []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= rows_per_run:
+                yield _filled(pd.concat(waiting, ignore_index=True), capacity).assign(run=run)
+                run, waiting = run + 1, []
+        if sum(map(len, waiting)):
+            yield _filled(pd.concat(waiting, ignore_index=True), capacity).assign(run=run)
+
+    pieces = rows.repartition(tasks).mapInPandas(fill, "run long, bin long, offset long, doc_id string, start long, length long")
+    pieces = pieces.withColumn("task", F.spark_partition_id())
+    sequence = F.when(F.col("bin").isNotNull(), F.format_string("%d-%d-%d", "task", "run", "bin"))
+    return pieces.select(sequence.alias("sequence"), "offset", id_number("doc_id"), "start", "length")

@@ -5,32 +5,64 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetting.session import checkpointed, work_dir
+from vetting.session import work_dir
 
 #: A group is broadcast when it holds more than this share of all rows, so at most 1 / share groups ever are.
 HOT_SHARE = 0.001
 
 
+def id_text(name: str) -> Column:
+    """An id column as text, for Python code that works on batches: pandas rounds long ids that stand next to a NULL."""
+    return F.col(name).cast("string").alias(name)
+
+
+def id_number(name: str) -> Column:
+    """The id column that ``id_text`` turned into text."""
+    return F.col(name).cast("long").alias(name)
+
+
+#: For each open ``temporary_tables`` block, the folders written inside it.
+_written: list[list[str]] = []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back."""
     path = work_dir(df.sparkSession, name)
+    if _written:
+        _written[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove all that ``saved`` writes inside the with block at its end; what is needed later must be stored by then."""
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            remove(spark, path)
+
+
 @contextmanager
 def briefly_saved(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """As ``saved``, but the files are removed at the end of the with block, for wide tables of which little is needed later."""
     path = work_dir(df.sparkSession, name)
-    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
     try:
         df.write.parquet(path)
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
-        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        remove(df.sparkSession, path)
 
 
 def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
@@ -55,9 +87,9 @@ def _neighbours(edges: DataFrame, both: bool) -> DataFrame:
     """
     pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     if both:
-        pairs = checkpointed(pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other"))))
+        pairs = saved(pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other"))), "edge-ends")
     least = pairs.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    least = checkpointed(least.withColumn("least", F.least("node", "least")))
+    least = saved(least.withColumn("least", F.least("node", "least")), "least-neighbours")
     return attach(pairs, least, "node", "degree")
 
 
@@ -70,16 +102,16 @@ def components(edges: DataFrame) -> DataFrame:
     changes: the number of rounds grows with the logarithm of a component's
     size, and no step gathers a component in one task.
     """
-    edges = checkpointed(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
         large = (_neighbours(edges, both=True).where("other > node")
                  .select(F.col("other").alias("a"), F.col("least").alias("b")).distinct())
-        large = checkpointed(large)
+        large = saved(large, "edges")
         small = _neighbours(large, both=False)
         small = (small.select(F.col("node").alias("a"), F.col("least").alias("b"))
                  .unionByName(small.where("other <> least").select(F.col("other").alias("a"), F.col("least").alias("b"))))
-        edges = checkpointed(small.distinct())
+        edges = saved(small.distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

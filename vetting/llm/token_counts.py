@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetting.llm.bpe import LETTERS, REMEMBERED, Vocabulary, read_definition, spelled
+from vetting.llm.tables import id_number, id_text
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -71,6 +72,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": batch["text"].map(tokens).astype("int64")})
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counted = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")).mapInPandas(
-        count, "doc_id long, n_bytes long, n_tokens long")
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    counted = docs.select(id_text("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")).mapInPandas(
+        count, "doc_id string, n_bytes long, n_tokens long")
+    return counted.select(id_number("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

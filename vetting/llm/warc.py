@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetting.llm.tables import attach, saved
+from vetting.llm.tables import attach, id_text, saved
 from vetting.session import work_dir
 from vetting.sinks.storage import filesystem, qualified
 
@@ -27,20 +27,20 @@ RECORD_ID = "urn:page:"
 END = b"\r\n"
 
 
-def _record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
+def _record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record; a revisit has the HTTP head of the page but not its body."""
-    revisit = not pd.isna(refers_to)
+    revisit = refers_to is not None
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = head if revisit else head + payload
     fields = [
         "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{RECORD_ID}{'' if pd.isna(page_id) else int(page_id)}>", f"WARC-Date: {date}",
+        f"WARC-Record-ID: <{RECORD_ID}{page_id or ''}>", f"WARC-Date: {date}",
         f"WARC-Target-URI: {'%20'.join((url or 'about:blank').split())}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
         "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}",
     ]
     if revisit:
-        fields += [f"WARC-Refers-To: <{RECORD_ID}{int(refers_to)}>",
+        fields += [f"WARC-Refers-To: <{RECORD_ID}{refers_to}>",
                    "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join(fields).encode("utf-8", "replace") + END * 2 + block + END * 2
 
@@ -108,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 .select(F.coalesce("page_id", F.lit(-(2**63))).alias("page"), "html_hash", "refers_to").distinct())
     whole = pages.select(page, F.col("url").cast("string").alias("url"), content.alias("html"), F.xxhash64(content).alias("html_hash"),
                          F.coalesce(F.col("page_id").cast("long"), F.lit(-(2**63))).alias("page"))
-    placed = whole.join(revisits, ["page", "html_hash"], "left").select("page_id", "url", "html", "refers_to")
+    placed = whole.join(revisits, ["page", "html_hash"], "left").select(id_text("page_id"), "url", "html", id_text("refers_to"))
     folder = qualified(pages.sparkSession, folder)
     return saved(placed.mapInPandas(_writer(folder, date, sample_bytes, dictionary_bytes), "path string, records long"), "archive-files")
 
@@ -148,11 +148,11 @@ def _page(fields: dict[str, str], block: bytes) -> tuple:
     length = int(next(x for x in head.split(END) if x.lower().startswith(b"content-length:")).split(b":")[1])
     digest = hashlib.sha256(payload).hexdigest() if kind == "response" else fields["warc-payload-digest"].removeprefix("sha256:")
     refers = fields.get("warc-refers-to", "").strip("<>").removeprefix(RECORD_ID)
-    return (int(number) if number else None, fields["warc-target-uri"], length, digest, kind,
-            int(refers) if refers else None, payload.decode("utf-8", "replace") if kind == "response" else None)
+    return (number or None, fields["warc-target-uri"], length, digest, kind,
+            refers or None, payload.decode("utf-8", "replace") if kind == "response" else None)
 
 
-COLUMNS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
+COLUMNS = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, html string"
 
 
 def read_archives(files: DataFrame, rows_per_batch: int = 500) -> DataFrame:
@@ -166,12 +166,13 @@ def read_archives(files: DataFrame, rows_per_batch: int = 500) -> DataFrame:
                 for fields, block in read_records(path):
                     rows.append(_page(fields, block))
                     if len(rows) == rows_per_batch:
-                        yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=names)
                         rows = []
-                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=names)
 
     # A fixed number of partitions: the paths are small, so Spark would otherwise merge them all into one task.
-    return files.select("path").repartition(max(1, files.count())).mapInPandas(read, COLUMNS)
+    pages = files.select("path").repartition(max(1, files.count())).mapInPandas(read, COLUMNS)
+    return pages.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 
 def archive_folder(pages: DataFrame) -> str:
