@@ -242,28 +242,29 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, threshold: in
     weights = families.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"), F.min("node").alias("head"))
     blocks = F.ceil(F.col("weight") / F.lit(block_shingles)).cast("int")
     members = attach(families, saved(weights, "family-sizes"), "family", "members").select(*ROW, "node", "n_shingles", "family", "head", blocks.alias("blocks"))
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # Texts are fetched once and stored, as large families are gone through twice.
+    texts = saved(_identified(docs).join(members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), ROW).drop(*ROW), "family-texts")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
 
-    def searched(rows: DataFrame, groups: list[str]) -> DataFrame:
-        texts = _identified(docs).join(rows, ROW).select("node", "text", "head", *groups)
-        return texts.groupBy(*groups).applyInPandas(_search(size, threshold), "node long, root long, loose boolean")
+    def searched(rows: DataFrame, *groups: str) -> DataFrame:
+        return rows.select("node", "text", "head", *groups).groupBy(*groups).applyInPandas(_search(size, threshold), "node long, root long, loose boolean")
 
-    in_blocks = members.withColumn("block", F.explode(F.when(F.col("node") == F.col("head"), every_block).otherwise(F.array("block"))))
-    found = saved(searched(in_blocks, ["family", "block"]), "block-links")
+    in_blocks = texts.withColumn("block", F.explode(F.when(F.col("node") == F.col("head"), every_block).otherwise(F.array("block"))))
+    found = saved(searched(in_blocks, "family", "block"), "block-links")
     edges = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
 
-    divided = saved(members.where("blocks > 1"), "divided-families")
-    loose = saved(divided.join(found.where("loose").select("node").distinct(), "node"), "loose-documents")
+    divided = texts.where("blocks > 1")
+    loose = saved(divided.select("node", "family", "n_shingles").join(found.where("loose").select("node").distinct(), "node"), "loose-documents")
     if loose.isEmpty():
         return edges
-    parts = loose.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("parts"), F.count("*").alias("rows"))
+    parts = loose.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("parts"))
     parts = saved(parts, "loose-sizes")
     # Every loose document meets all documents of its family: those of each block, one part of the loose ones at a time.
-    apart = attach(loose, parts, "family", "rows").withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int")).withColumn("block", F.explode(every_block))
-    rest = divided.join(parts, "family").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    columns = [*ROW, "node", "head", "family", "part", "block"]
-    met = searched(apart.select(columns).unionByName(rest.select(columns)), ["family", "part", "block"])
+    rest = divided.join(parts, "family")
+    apart = rest.join(loose.select("node", "family"), ["node", "family"], "left_semi")
+    apart = apart.withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int")).withColumn("block", F.explode(every_block))
+    rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = searched(apart.unionByName(rest), "family", "part", "block")
     return edges.unionByName(met.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
