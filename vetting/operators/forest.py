@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -166,6 +167,12 @@ class IsolationForestModel:
         out = self.path_lengths(df)
         return out.withColumn("raw_score", -F.pow(F.lit(2.0), -F.col("mean_path_length") / F.lit(cm)))
 
+    def scorer(self, spark: SparkSession) -> Callable[[Column], Column]:
+        """A function from a column of feature vectors to their anomaly scores."""
+        cm = float(average_path_length([self.sample_size])[0]) or 1.0
+        mean_path = self._path_udf(spark)
+        return lambda vector: -F.pow(F.lit(2.0), -mean_path(vector) / F.lit(cm)) - F.lit(float(self.offset))
+
     def label(self, raw: DataFrame, offset: float | None = None) -> DataFrame:
         """From ``raw_score``: ``anomaly_score`` = raw - offset and ``anomaly`` (-1 when below 0, else 1)."""
         off = self.offset if offset is None else offset

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vetting.operators import features as ft
 from vetting.operators import projection as proj
+from vetting.operators.explain import explain_anomalies as explain, typical_values
 from vetting.operators.forest import IsolationForest, fit_and_score
 from vetting.operators.forest_ml import IsolationForestDetector, IsolationForestDetectorModel
 from vetting.plans.accounts import ACCOUNT_FEATURES, ACCOUNT_KEY, AS_OF, NUMERIC, accounts
@@ -72,6 +73,15 @@ def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         ACCOUNT_KEY, "account_name", "annual_revenue_usd", "anomaly_score", "anomaly")
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account labelled -1, the feature that makes it stand out most, next to that feature's median."""
+    df = accounts(spark, data_dir)
+    model, scored = fit_and_score(df, account_forest())
+    flagged = proj.anomalous_rows(scored).select(ACCOUNT_KEY, *NUMERIC, "anomaly_score")
+    return explain(model, flagged, typical_values(df, NUMERIC)).drop(*NUMERIC).select(
+        ACCOUNT_KEY, "anomaly_score", "main_feature", "feature_value", "typical_value", "score_if_typical")
+
+
 def train_account_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assemble the wide feature matrix, fit the forest, save it to ``output``, and describe each tree."""
     df = accounts(spark, data_dir)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from vetting.operators import compare as cmp
 from vetting.operators import duplicates as dup
 from vetting.operators import freshness as fresh
+from vetting.operators import hierarchy
 from vetting.operators import nulls
 from vetting.operators import projection as proj
 from vetting.operators import reconcile as rc
+from vetting.operators import variants
 from vetting.operators.tally import align_by_name
 from vetting.plans import REPORT_TS
 from vetting.session import work_dir
@@ -107,6 +109,16 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values of the HR and account tables that differ from a more frequent one only in case or white space."""
+    return variants.value_variants({t: read_table(spark, data_dir, t) for t in ("employee", "department", "staff_csv", "account_profile")})
+
+
+def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's chain of managers: where it ends, and whether it loops or leads to an unknown number."""
+    return hierarchy.reporting_lines(read_table(spark, data_dir, "employee"), "empno", "manager_id", "loaded_at")
+
+
 def pair_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether either HR export holds a NULL, as stored."""
     return cmp.pair_null_check(read_table(spark, data_dir, "staff_csv"), read_table(spark, data_dir, "staff_json"))

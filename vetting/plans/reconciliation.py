@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vetting.operators import differences
+from vetting.operators import drift
 from vetting.operators import reconcile as rc
+from vetting.operators.renumbered import match_new_keys
 from vetting.operators.tally import align_by_name
 from vetting.plans import REPORT_TS
-from vetting.sources.warehouse import Warehouse
+from vetting.sources.warehouse import Warehouse, read_table
 
 
 def _employee_pair(spark: SparkSession, data_dir: str):
@@ -66,3 +68,17 @@ def field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields to repair after the migration: per employee and column, the values that only one table holds."""
     wh = Warehouse.from_folder(spark, data_dir)
     return differences.field_differences(wh.table("hr", "employee"), wh.table("hr_copy", "employee_copy"), "empno")
+
+
+#: Fields that an employee keeps when the number changes, those with the most different values first.
+STABLE_FIELDS = ["sal", "doj", "bonus", "manager_id", "deptno", "job"]
+
+
+def renumbered_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee behind each number that only the migrated copy has."""
+    return match_new_keys(read_table(spark, data_dir, "employee"), read_table(spark, data_dir, "employee_copy"), "empno", "ename", STABLE_FIELDS)
+
+
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each employee column's distribution has moved in the migrated copy."""
+    return drift.column_drift(read_table(spark, data_dir, "employee"), read_table(spark, data_dir, "employee_copy"))

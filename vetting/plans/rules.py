@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetting.operators import suggest
 from vetting.plans import REPORT_TS
 from vetting.plans import suite
 from vetting.session import work_dir
@@ -39,6 +40,12 @@ def reconcile_rules_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.reconcile_rules_positional(spark, rules, wh, REPORT_TS)
 
 
+def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that the HR tables and the migrated copy keep on at least 95 % of their rows."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return suggest.suggest_rules({name: warehouse.table(*name) for name in warehouse.names()})
+
+
 def validation_suite_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rules as three separate lists, tables compared row by row; every finding of the written report."""
     rules = read_table(spark, data_dir, "check_rules")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vetting.session import work_dir
 from vetting.streaming import checks as sc
 from vetting.streaming import crosstabs as sx
+from vetting.streaming import outages as so
 from vetting.streaming.history import page_load_history_stream as history_stream, read_history
 from vetting.streaming.sources import table_stream
 
@@ -57,3 +58,10 @@ def crosstab_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sx.crosstab_export_stream(table_stream(spark, _source(data_dir, "crosstab_pages")), f"{run}/files",
                               f"{run}/state", f"{run}/checkpoint")
     return sx.current_lines(spark, f"{run}/state")
+
+
+def page_load_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard's outages, kept right from page_loads read as a stream."""
+    run = work_dir(spark, "outage_stream")
+    so.outage_stream(table_stream(spark, _source(data_dir, "page_loads")), f"{run}/outages", f"{run}/checkpoint")
+    return so.current_outages(spark, f"{run}/outages")

@@ -100,6 +100,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """``df`` written as Parquet under the checkpoint folder and read back.
+
+    For loops that go on from their own result: unlike a checkpoint, a table on
+    disk has a known size and carries nothing over that slows planning down.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """``df`` computed once and saved under the checkpoint folder, with its lineage cut.
 
