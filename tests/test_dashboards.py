@@ -120,6 +120,29 @@ def test_cells_strip_tags_decode_entities_and_keep_inner_newlines(spark):
     assert rows[0] == [htmllib.unescape(x) if x != "é中&lt;" else x for x in rows[0]]
 
 
+def test_markup_of_any_kind(spark):
+    """Made-up pages: quotes, comments, several crosstab elements, tables within cells."""
+    table = '<table class="tabTable"><thead><tr><td>head</td></tr></thead>\n<tbody><tr><td>{}</td></tr></tbody></table>'
+    pages = {
+        "no quotes": ("<div class=tabCrosstab>" + table.format(1) + "</div>", [["1"]]),
+        "single quotes": ("<DIV id='a'\nclass='x tabCrosstab y' >" + table.format(1).replace('"', "'") + "</DIV>", [["1"]]),
+        "second element": ('<div class="tabCrosstab"></div><p>x</p><div class="tabCrosstab">' + table.format(2) + "</div>", [["2"]]),
+        "other attribute": ('<div data-class="tabCrosstab">' + table.format(3) + "</div>", []),
+        "part of a name": ('<div class="tabCrosstabs">' + table.format(3) + "</div>", []),
+        "in another value": ('<div title=" class=tabCrosstab ">' + table.format(3) + "</div>", []),
+        "comment": ('<div class="tabCrosstab"><!-- ' + table.format(4) + " --->" + table.format(5) + "</div>", [["5"]]),
+        "end sign in a value": ('<div title="a > b" class="tabCrosstab">' + table.format("6</td><td title='x > y'>7") + "</div>", [["6", "7"]]),
+        "table in a cell": ('<div class="tabCrosstab">' + table.format("a <table><tbody><tr><td>b</td></tr></tbody></table> c</td><td>d") + "</div>", [["a b c", "d"]]),
+        "element closed": ('<div class="tabCrosstab"><div></div></div>' + table.format(8), []),
+        "nothing": (None, []),
+    }
+    df = spark.createDataFrame([(i, "u", 0, html) for i, (html, _) in enumerate(pages.values())], "page_id bigint, url string, sheet_index int, html string")
+    found = {name: [] for name in pages}
+    for r in db.extract_crosstabs(df).orderBy("page_id", "row_index").collect():
+        found[list(pages)[r.page_id]].append(r.cells)
+    assert found == {name: rows for name, (_, rows) in pages.items()}
+
+
 def test_only_the_table_inside_the_crosstab_element_counts(spark):
     # Made-up pages for the test.
     table = '<table class="tabTable">{}</table>'

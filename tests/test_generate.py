@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from vetting.operators.generate import generate_hr_tables, generate_outlier_table
 from vetting.plans import synthetic
+from vetting.sources.files import scan_csv_inferred
 
 
 def test_outlier_table_statistics(spark):
@@ -45,7 +46,7 @@ def test_hr_tables_ranges_and_keys(spark):
 
 
 def test_generated_outliers_are_flagged_more_often(spark, scratch):
-    scored = synthetic.detect_generated_outliers(spark, scratch)
+    scored = synthetic.detect_outliers(generate_outlier_table(spark, 42), scratch)
     r = scored.agg(F.count_if(F.col("anomaly") == -1).alias("all"),
                    F.count_if((F.col("anomaly") == -1) & (F.col("row_id") >= 10000)).alias("planted")).first()
     assert 90 <= r.all <= 112
@@ -53,15 +54,24 @@ def test_generated_outliers_are_flagged_more_often(spark, scratch):
 
 
 def test_outlier_constraints_fail_only_membership(spark):
-    rows = {r.constraint: r for r in synthetic.verify_outlier_constraints(spark).collect()}
+    rows = {r.constraint: r for r in synthetic.verify_features(generate_outlier_table(spark, 42)).collect()}
     assert {k: v.constraint_status for k, v in rows.items()} == {
         "hasSize": "Success", "isComplete(feature1)": "Success", "isUnique(feature2)": "Success",
         "isContainedIn(feature3)": "Failure"}
     assert {v.check_status for v in rows.values()} == {"Warning"}
 
 
-def test_inferred_csv_of_generated_table(spark, scratch):
-    back = synthetic.read_outlier_csv(spark, scratch)
+def test_generated_tables_are_as_large_as_the_stored_ones(spark, sf001, scratch):
+    for table, least, job in (("account_profile", 10_000, synthetic.generate_outlier_table), ("employee", 1_000, synthetic.generate_hr_tables)):
+        rows = max(least, spark.read.parquet(f"{sf001}/{table}.parquet").count())
+        assert job(spark, sf001, f"{scratch}/{table}").count() == rows + (rows // 100 if least == 10_000 else 0)
+    employee, bonus = (spark.read.parquet(f"{scratch}/employee/{t}") for t in ("employee", "bonus"))
+    assert employee.count() == bonus.count() == rows and employee.exceptAll(generate_hr_tables(spark, 42, synthetic.AS_OF, rows)["employee"]).count() == 0
+
+
+def test_inferred_csv_of_generated_table(spark, sf001, scratch):
+    synthetic.generate_outlier_table(spark, sf001, scratch)
+    back = scan_csv_inferred(spark, scratch)
     assert back.dtypes == [("row_id", "int"), ("feature1", "double"), ("feature2", "double"), ("feature3", "double")]
     want = generate_outlier_table(spark, 42).withColumn("row_id", F.col("row_id").cast("int"))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

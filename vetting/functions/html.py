@@ -1,11 +1,12 @@
 """Crosstab extraction from saved dashboard pages, with regular expressions evaluated in the JVM.
 
-The wanted table is the first ``table`` with class ``tabTable`` inside the
-first element with class ``tabCrosstab``; the wanted rows are the ``tr`` of its
+The wanted table is the first ``table`` with class ``tabTable`` inside an
+element with class ``tabCrosstab``; the wanted rows are the ``tr`` of its
 ``tbody``, and a row's cells are its ``td`` elements (``th`` row headers are
 skipped).  A cell's text has nested tags removed, character references (numeric
 and all named ones of HTML 5) decoded in one pass and surrounding white space
-trimmed.  Nested tables inside a cell and CSS visibility are not interpreted.
+trimmed.  Of a table inside a cell the text belongs to that cell.  Comments are
+left out; CSS visibility is not interpreted.
 """
 
 from __future__ import annotations
@@ -17,15 +18,25 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLASS = r"""\bclass\s*=\s*["'](?:[^"']*\s)?{name}(?:\s[^"']*)?["']"""
-# The page from the first tabCrosstab element on.
-CROSSTAB = r"(?is)<[a-z][a-z0-9]*\b[^>]*?" + _CLASS.format(name="tabCrosstab") + r"[^>]*>.*"
-# The inside of the first tabTable and of its body (group 1).
-TABLE = r"(?is)<table\b[^>]*?" + _CLASS.format(name="tabTable") + r"[^>]*>(.*?)(?:</table\s*>|\z)"
-TABLE_BODY = r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>"
-TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
-TAG = r"(?s)<[^>]*>"
+# The inside of a tag up to its '>', which may also stand in a quoted value.
+_INSIDE = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_ATTRIBUTE = r"""[\s/]+[^\s/=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?"""
+
+
+def _tag_with_class(element: str, name: str) -> str:
+    """Pattern of the start of an ``element`` tag, up to its class attribute, which has ``name`` among its classes."""
+    quoted = "|".join(rf"{q}(?:[^{q}]*\s)?{name}(?:\s[^{q}]*)?{q}" for q in ('"', "'"))
+    return rf"<{element}(?:{_ATTRIBUTE})*?[\s/]+class\s*=\s*(?:{quoted}|{name}(?=[\s>]))"
+
+
+COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+CROSSTAB = "(?i)(?=" + _tag_with_class("[a-z][a-z0-9]*+", "tabCrosstab") + ")"
+TABLE = "(?i)(?=" + _tag_with_class("table", "tabTable") + ")"
+# The inside of the first table body, row and data cell (group 1).
+TABLE_BODY = rf"(?is)<tbody\b{_INSIDE}>(.*?)(?:</tbody\s*>|\z)"
+TABLE_ROW = rf"(?is)<tr\b{_INSIDE}>(.*?)</tr\s*>"
+DATA_CELL = rf"(?is)<td\b{_INSIDE}>(.*?)</td\s*>"
+TAG = rf"(?s)<{_INSIDE}>|<[^>]*>"
 ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -71,25 +82,45 @@ def cell_text(raw: Column) -> Column:
     return F.regexp_replace(decode_entities(F.regexp_replace(raw, TAG, "")), EDGE_SPACE, "")
 
 
-def first_element(html: Column) -> Column:
-    """The element that ``html`` starts with, up to the end tag that closes it; elements of its kind may be nested in it."""
-    name = F.lower(F.regexp_extract(html, "^<([A-Za-z0-9]+)", 1))
-    pieces = F.split(html, F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"\b)")), -1)
+def _inside(crosstab: Column) -> Column:
+    """The first crosstab table and all that follows it, if the element that ``crosstab`` starts with is still open there."""
+    parts = F.split(crosstab, TABLE, 2)
+
+    def table(parts: Column) -> Column:
+        before = F.get(parts, F.lit(0))
+        name = F.regexp_extract(before, "^<([A-Za-z0-9]+)", 1)
+        opened, closed = (F.regexp_count(before, F.concat(F.lit(f"(?i)<{slash}"), name, F.lit(r"\b"))) for slash in ("", "/"))
+        return F.when((F.size(parts) > 1) & (opened > closed), F.get(parts, F.lit(1)))
 
-    def close(state: Column, piece: Column) -> Column:
+    return _with(parts, table)
+
+
+def _outer_table(html: Column) -> Column:
+    """The inside of the table that ``html`` starts with; of a table within it only the text is left."""
+    def add(state: Column, piece: Column) -> Column:
         depth = state["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
-        return F.when(state["open"], F.struct((depth > 0).alias("open"), depth.alias("depth"),
-                                              (state["size"] + F.when(depth > 0, F.length(piece)).otherwise(0)).alias("size"))).otherwise(state)
+        text = F.when(depth > 1, F.regexp_replace(piece, TAG, "")).when(depth == 1, F.regexp_replace(piece, r"(?i)^</?table\b[^>]*>", "")).otherwise("")
+        return F.when(state["depth"] == 0, state).otherwise(F.struct(depth.alias("depth"), F.concat(state["text"], text).alias("text")))
+
+    def read(pieces: Column) -> Column:
+        start = F.struct(F.lit(1).alias("depth"), F.get(pieces, F.lit(0)).alias("text"))
+        return F.aggregate(F.slice(pieces, F.lit(2), F.size(pieces)), start, add)["text"]
 
-    start = F.struct(F.lit(True).alias("open"), F.lit(0).alias("depth"), F.lit(0).alias("size"))
-    return F.substring(html, F.lit(1), F.aggregate(pieces, start, close)["size"])
+    return _with(F.split(html, r"(?i)(?=</?table\b)", -1), read)
 
 
 def crosstab_rows(html: Column) -> Column:
     """``array<string>`` of the inner HTML of each body row of the crosstab; empty if there is none."""
-    crosstab = _with(F.regexp_extract(html, CROSSTAB, 0), first_element)
-    body = F.regexp_extract(F.regexp_extract(crosstab, TABLE, 1), TABLE_BODY, 1)
-    return F.regexp_extract_all(body, F.lit(TABLE_ROW), 1)
+    html = F.when(F.instr(html, "<!--") > 0, F.regexp_replace(html, COMMENT, "")).otherwise(html)
+
+    def first_table(pieces: Column) -> Column:
+        # The first piece lies before any crosstab element.  Nearly always there is one, and its text is searched for a table.
+        starts = F.sequence(F.lit(2), F.greatest(F.size(pieces), F.lit(2)))
+        found = F.transform(starts, lambda i: _inside(F.array_join(F.slice(pieces, i, F.size(pieces)), "")))
+        return F.get(F.array_compact(found), F.lit(0))
+
+    body = F.regexp_extract(_outer_table(_with(F.split(F.concat(F.lit(" "), html), CROSSTAB, -1), first_table)), TABLE_BODY, 1)
+    return F.coalesce(F.regexp_extract_all(body, F.lit(TABLE_ROW), 1), F.array().cast("array<string>"))
 
 
 def row_cells(row_html: Column) -> Column:

@@ -1,8 +1,4 @@
-"""Jobs on generated tables: the planted-outlier table and the linked HR tables.
-
-These build their own input instead of reading a warehouse, so they take an
-output folder rather than a data folder.
-"""
+"""Generated test tables as large as the stored ones, for trying checks where real data may not go."""
 
 from __future__ import annotations
 
@@ -11,50 +7,53 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vetting.operators import constraints as cs
+from vetting.operators import generate
 from vetting.operators.forest import IsolationForest, fit_and_score
-from vetting.operators.generate import generate_hr_tables, generate_outlier_table
+from vetting.session import work_dir
 from vetting.sinks.files import write_csv
-from vetting.sources.files import scan_csv_inferred
+from vetting.sources.warehouse import read_table
 
 FEATURES = ["feature1", "feature2", "feature3"]
+AS_OF = date(2026, 7, 1)
+
+
+def outlier_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The three-feature table with one planted row per hundred; as many other rows as there are accounts, 10,000 at least."""
+    rows = max(10_000, read_table(spark, data_dir, "account_profile").count())
+    return generate.generate_outlier_table(spark, seed, rows, rows // 100)
 
 
-def write_outlier_table(spark: SparkSession, out: str, seed: int = 42) -> DataFrame:
-    """Generate the planted-outlier table, write it as CSV with a header, and return it."""
-    table = generate_outlier_table(spark, seed)
-    write_csv(table, out)
+def generate_outlier_table(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42) -> DataFrame:
+    """Write the three-feature table with planted outliers as CSV with a header to ``output`` and return it."""
+    table = outlier_table(spark, data_dir, seed)
+    write_csv(table, output or work_dir(spark, "outlier_table"))
     return table
 
 
-def read_outlier_csv(spark: SparkSession, out: str, seed: int = 42) -> DataFrame:
-    """Write the planted-outlier table as CSV and read it back with inferred types."""
-    write_csv(generate_outlier_table(spark, seed), out)
-    return scan_csv_inferred(spark, out)
+def generate_hr_tables(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42, as_of: date = AS_OF) -> DataFrame:
+    """Write four linked HR tables as Parquet under ``output`` and return the employees, as many as are stored, 1,000 at least."""
+    rows = max(1_000, read_table(spark, data_dir, "employee").count())
+    tables = generate.generate_hr_tables(spark, seed, as_of, rows)
+    folder = (output or work_dir(spark, "hr_tables")).rstrip("/")
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return tables["employee"]
 
 
-def detect_generated_outliers(spark: SparkSession, out: str, seed: int = 42) -> DataFrame:
-    """Fit and score an isolation forest on the generated table; scored rows are written as CSV."""
-    table = generate_outlier_table(spark, seed)
+def detect_outliers(table: DataFrame, output: str, seed: int = 42) -> DataFrame:
+    """Fit and score an isolation forest on a three-feature table; the scored rows are also written as CSV to ``output``."""
     forest = IsolationForest(FEATURES, n_trees=100, sample_size=256, contamination=0.01, seed=seed, key=["row_id"])
     _, scored = fit_and_score(table, forest)
     result = scored.select("row_id", *FEATURES, "anomaly_score", "anomaly")
-    write_csv(result, out)
+    write_csv(result, output)
     return result
 
 
-def verify_outlier_constraints(spark: SparkSession, seed: int = 42) -> DataFrame:
-    """The warning-level quality check of the generated table."""
+def verify_features(table: DataFrame) -> DataFrame:
+    """The warning-level quality check of a three-feature table."""
     check = (cs.Check("Data Quality Check", "Warning")
              .has_size(lambda n: n > 0)
              .is_complete("feature1")
              .is_unique("feature2")
              .is_contained_in("feature3", [150, 160, 170, 180, 190, 200]))
-    return cs.verify(generate_outlier_table(spark, seed), check)
-
-
-def write_hr_tables(spark: SparkSession, out: str, seed: int, as_of: date) -> DataFrame:
-    """Generate the four HR tables, write each as Parquet under ``out``, and return the employees."""
-    tables = generate_hr_tables(spark, seed, as_of)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
-    return tables["employee"]
+    return cs.verify(table, check)
