@@ -88,3 +88,14 @@ def test_positional_numbering_sorts_both_sides_once(spark, sf0001, monkeypatch):
 def test_column_profile_is_one_scan_without_python(spark, sf0001):
     p = static_plan(spark, lambda: checks.column_profile(spark, sf0001))
     assert p.count("FileScan") == 1 and "EvalPython" not in p
+
+
+def test_only_differing_employees_are_split_into_fields(spark, sf0001):
+    """Without differences no value of a single column reaches a shuffle."""
+    from vetting.operators.differences import field_differences
+
+    source = spark.read.parquet(f"{sf0001}/employee.parquet")
+    found = field_differences(source, source, "empno")
+    assert found.count() == 0
+    p = static_plan(spark, lambda: field_differences(source, source, "empno"))
+    assert p.index("Generate explode") < p.index("LeftSemi")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from vetting.functions.columns import qcol
 from vetting.functions.types import as_plain_text
+from vetting.operators.tally import N_A, N_B, align, tally
 
 
 def _written(name: str, t: T.DataType) -> Column:
@@ -29,17 +30,19 @@ def field_differences(source: DataFrame, target: DataFrame, key: str) -> DataFra
     Returns ``key``, ``column_name``, ``source_only`` and ``target_only``, both
     ascending with NULL first.  A key that one side lacks gives one row, for the
     key column itself.  Columns are those of ``source`` and must be in
-    ``target``.  Values are compared one by one before any list is built, so a
-    key with very many rows is spread over tasks by its values.
+    ``target``.  Whole rows are compared first, and only the rows of keys that
+    differ are split into values.  Values are compared one by one before any
+    list is built, so a key with very many rows is spread over tasks.
     """
-    def values(df: DataFrame, in_source: bool) -> DataFrame:
-        types = {f.name: f.dataType for f in df.schema.fields}
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _written(c, types[c]).alias("value")) for c in source.columns])
-        return (df.select(qcol(key).alias("key"), F.explode(cells).alias("cell"))
-                .select("key", "cell.*", F.lit(in_source).alias("in_source")))
-
-    held = values(source, True).unionByName(values(target, False)).groupBy("key", "column_name", "value").agg(
-        F.bool_or("in_source").alias("in_source"), F.bool_or(~F.col("in_source")).alias("in_target"))
+    pair = align(source, source.columns, target, source.columns)
+    rows = tally(pair)
+    differing = rows.filter((F.col(N_A) == 0) | (F.col(N_B) == 0)).select(qcol(key).alias("_key")).distinct()
+    rows = rows.join(differing, qcol(key).eqNullSafe(F.col("_key")), "left_semi")
+    types = {f.name: f.dataType for f in pair.source.schema.fields}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _written(c, types[c]).alias("value")) for c in pair.columns])
+    held = (rows.select(qcol(key).alias("key"), F.explode(cells).alias("cell"), (F.col(N_A) > 0).alias("a"), (F.col(N_B) > 0).alias("b"))
+            .groupBy("key", F.col("cell.column_name").alias("column_name"), F.col("cell.value").alias("value"))
+            .agg(F.bool_or("a").alias("in_source"), F.bool_or("b").alias("in_target")))
 
     def only(side: str, other: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col(side) & ~F.col(other), F.struct("value"))))["value"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetting.operators import compare as cmp
+from vetting.operators import dependencies
 from vetting.operators import duplicates as dup
 from vetting.operators import freshness as fresh
 from vetting.operators import hierarchy
@@ -114,6 +115,11 @@ def value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.value_variants({t: read_table(spark, data_dir, t) for t in ("employee", "department", "staff_csv", "account_profile")})
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of employee columns that nearly always determine another one."""
+    return dependencies.column_dependencies(read_table(spark, data_dir, "employee"))
+
+
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's chain of managers: where it ends, and whether it loops or leads to an unknown number."""
     return hierarchy.reporting_lines(read_table(spark, data_dir, "employee"), "empno", "manager_id", "loaded_at")
