@@ -94,6 +94,20 @@ def test_crosstab_stream_ignores_late_older_pages(spark, sf001, run):
         assert (run / "files" / f.relative_to(run / "batch_files")).read_text() == f.read_text()
 
 
+def test_crosstab_stream_goes_on_from_its_last_snapshot(spark, sf001, run, monkeypatch):
+    monkeypatch.setattr(sx, "SNAPSHOT_EVERY", 2)
+    src, landing = f"{sf001}/crosstab_pages.parquet", run / "pages"
+    for first, last in ((0, 4), (4, 6)):
+        land(src, landing, 6, first, last)
+        sx.crosstab_export_stream(table_stream(spark, str(landing), 1), str(run / "files"), str(run / "state"), str(run / "cp"))
+    assert {p.name for p in (run / "state" / "lines" / "kind=snapshot").iterdir()} == {"batch_id=-1", "batch_id=2", "batch_id=4"}
+    # Batches before the last snapshot are not read any more.
+    for old in (run / "state" / "lines" / "kind=changes" / "batch_id=1").glob("*.parquet"):
+        old.write_bytes(b"")
+    got, want = sx.current_lines(spark, str(run / "state")), db.export_crosstabs(spark.read.parquet(src), str(run / "batch_files"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_capture_check_stream_counts_every_arrived_row_once(spark, sf001, run):
     src = f"{sf001}/page_loads.parquet"
     landing = run / "loads"
