@@ -73,6 +73,14 @@ def test_index_remembers_earlier_loads(spark):
     again.close()
 
 
+def test_a_repeated_load_keeps_the_same_documents(spark):
+    index = digests.DigestIndex(spark, work_dir(spark, "test-index"), buckets=4)
+    texts = spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id long, text string")
+    first, again, other = ({r.doc_id for r in index.add(texts, load).where("kept").collect()} for load in ("monday", "monday", "tuesday"))
+    assert first == again == {2, 3} and other == set() and index.entries().count() == 2
+    index.close()
+
+
 def test_several_loads_keep_what_a_single_load_keeps(spark, documents):
     single = digests.deduplicate(documents).where("kept").collect()
     index, kept, known = digests.DigestIndex(spark, work_dir(spark, "test-index")), {}, 0

@@ -196,3 +196,11 @@ def test_there_are_hundreds_of_valid_rules():
     assert all(re.compile(r.pattern) for r in rules)
 
 
+
+
+def test_a_text_of_very_many_licence_phrases(spark):
+    """Made up: more matches than could be listed one copy at a time."""
+    text = "see the mit license and the apache license too " * 50_000
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (found.n_words, found.n_base, found.first_word, found.last_word) == (450_000, 100_000, 2, 9 * 49_999 + 6)
+    assert found.base_labels == "apache,mit"
