@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from vetting.operators import dependencies
 from vetting.operators.dependencies import column_dependencies
 from vetting.plans import checks
 
@@ -51,3 +52,18 @@ def test_planted_dependencies(spark):
     assert ("a", "b") in {r[:2] for r in expected}
     assert same(column_dependencies(df), expected)
     assert column_dependencies(df.where("false")).count() == 0
+
+
+def test_frequent_values_and_many_blocks(spark, sf0001, monkeypatch):
+    """With blocks this small, some columns have values too frequent for a block."""
+    monkeypatch.setattr(dependencies, "BLOCK_ROWS", 20)
+    employee = spark.read.parquet(f"{sf0001}/employee.parquet")
+    assert same(column_dependencies(employee), searched(employee.collect(), employee.columns))
+
+
+def test_larger_sets_move_no_rows(spark, sf0001, monkeypatch):
+    """Rows are stored once as they are and once by column, however many sets are searched."""
+    tables = []
+    monkeypatch.setattr(dependencies, "stored", lambda df, name, store=dependencies.stored: tables.append(name) or store(df, name))
+    assert checks.column_dependencies(spark, sf0001).count() > 0
+    assert len(tables) == 2
