@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -188,3 +189,21 @@ def test_word_hashes_are_independent_of_place_and_piece():
     assert len(hashes) == 300_000 and len(np.unique(hashes)) == 2
     assert (hashes[::3] == hashes[0]).all() and hashes[0] == hashes[2]
     assert len(shingle_set("a b c d", 3)) == 2 and len(shingle_set(" \n", 3)) == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    """Otherwise a job of many steps holds the shuffles of all of them on disk at once."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    halves = tables.in_parts(spark.range(1000), "id")
+    table = tables.saved(halves[0].repartition(3, "id"), "halves", *[h.repartition(3, "id") for h in halves[1:]])
+    assert sorted(r.id for r in table.collect()) == list(range(1000))
+    ends = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < ends:
+        time.sleep(0.1)  # Spark removes them in the background
+    assert not shuffles() - before

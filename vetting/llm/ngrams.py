@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetting.llm.tables import attach, briefly_saved, components, saved
+from vetting.llm.tables import PARTS, attach, briefly_saved, components, in_parts, saved
 from vetting.llm.words import mix, shingle_set
 
 
@@ -133,11 +133,16 @@ def _candidate_groups(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     among its signatures, and only a signature whose documents are then in
     different families gets a family of its own.
     """
-    sets = profiles.groupBy("digest").agg(F.first("signatures").alias("signatures")).join(classes.select("digest", "node"), "digest")
-    postings = sets.select(F.explode("signatures").alias("signature"), "node")
-    ordered = postings.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
-    found = saved(ordered.mapInPandas(_shared, "signature long, node long, head long"), "shared-signatures")
-    divided = found.where("node is null").groupBy("signature").agg(F.min("head").alias("first"))  # two per task at most
+    def shared_in(part: int) -> DataFrame:
+        own = profiles.select("digest", F.filter("signatures", lambda s: F.pmod(s, F.lit(PARTS)) == part).alias("signatures"))
+        sets = own.groupBy("digest").agg(F.first("signatures").alias("signatures")).join(classes.select("digest", "node"), "digest")
+        postings = sets.select(F.explode("signatures").alias("signature"), "node")
+        ordered = postings.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
+        return ordered.mapInPandas(_shared, "signature long, node long, head long")
+
+    first, *others = map(shared_in, range(PARTS))
+    found = saved(first, "shared-signatures", *others)
+    divided = found.where("node is null").groupBy("signature").agg(F.min("head").alias("first"))  # two per task and part at most
     shared = (found.where("node is not null").join(F.broadcast(divided), "signature", "left")
               .select("signature", "node", F.coalesce("first", "head").alias("head")))
     own = saved(shared.groupBy("node").agg(F.min("head").alias("family"), F.count("*").alias("postings")), "own-families")
@@ -245,12 +250,17 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, threshold: in
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
 
-    def searched(rows: DataFrame, *groups: str) -> DataFrame:
-        texts = _identified(docs).join(rows, ROW).select("node", "text", "head", *groups)
-        return texts.groupBy(*groups).applyInPandas(_search(size, threshold), "node long, root long, loose boolean")
+    def searched(rows: DataFrame, name: str, *groups: str) -> DataFrame:
+        """What ``_search`` finds in each of the groups; texts move to their rows and then to their groups, a part at a time."""
+        pairs = zip(in_parts(_identified(docs), "text_hash"), in_parts(rows, "text_hash"))
+        first, *others = [texts.join(part, ROW).select("node", "text", "head", *groups) for texts, part in pairs]
+        with briefly_saved(first, "family-texts", *others) as texts:
+            first, *others = [part.groupBy(*groups).applyInPandas(_search(size, threshold), "node long, root long, loose boolean")
+                              for part in in_parts(texts, "family")]
+            return saved(first, name, *others)
 
     in_blocks = members.withColumn("block", F.explode(F.when(F.col("node") == F.col("head"), every_block).otherwise(F.array("block"))))
-    found = saved(searched(in_blocks, "family", "block"), "block-links")
+    found = searched(in_blocks, "block-links", "family", "block")
     edges = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
 
     divided = saved(members.where("blocks > 1"), "divided-families")
@@ -264,7 +274,7 @@ def _family_links(docs: DataFrame, families: DataFrame, size: int, threshold: in
     apart = rest.join(loose.select("node", "family"), ["node", "family"], "left_semi")
     apart = apart.withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int")).withColumn("block", F.explode(every_block))
     rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = searched(apart.unionByName(rest), "family", "part", "block")
+    met = searched(apart.unionByName(rest), "loose-links", "family", "part", "block")
     return edges.unionByName(met.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetting.session import work_dir
+from vetting.session import work_dir, write_stored
 
 #: A group is broadcast when it holds more than this share of all rows, so at most 1 / share groups ever are.
 HOT_SHARE = 0.001
@@ -24,6 +24,15 @@ def id_number(name: str) -> Column:
     return F.col(name).cast("long").alias(name)
 
 
+#: Wide tables are shuffled in so many parts, one after the other, so that only one part's shuffle files are on disk.
+PARTS = 4
+
+
+def in_parts(df: DataFrame, key: str) -> list[DataFrame]:
+    """``df`` split into PARTS by a hash of ``key``; rows with equal keys stay together."""
+    return [df.where(F.pmod(F.xxhash64(key), F.lit(PARTS)) == part) for part in range(PARTS)]
+
+
 #: For each open ``temporary_tables`` block, the folders written inside it.
 _written: list[list[str]] = []
 
@@ -34,12 +43,12 @@ def remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back."""
+def saved(df: DataFrame, name: str, *more: DataFrame) -> DataFrame:
+    """``df``, and the rows of ``more`` after it, written once as Parquet under the shared checkpoint folder and read back."""
     path = work_dir(df.sparkSession, name)
     if _written:
         _written[-1].append(path)
-    df.write.parquet(path)
+    write_stored(path, df, *more)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -55,11 +64,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def briefly_saved(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def briefly_saved(df: DataFrame, name: str, *more: DataFrame) -> Iterator[DataFrame]:
     """As ``saved``, but the files are removed at the end of the with block, for wide tables of which little is needed later."""
     path = work_dir(df.sparkSession, name)
     try:
-        df.write.parquet(path)
+        write_stored(path, df, *more)
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
         remove(df.sparkSession, path)
