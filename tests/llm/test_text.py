@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,23 @@ def test_token_counts_match_the_library(documents, odd_documents, folder):
         assert Counter(map(tuple, token_counts.count_tokens(docs, path, limit=100).collect())) == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_counted_side_by_side_have_as_many_tokens_as_alone(folder, name):
+    """Made-up words from one letter to several hundred, with letters of one to four bytes."""
+    vocabulary = bpe.Vocabulary(bpe.read_definition(f"{folder}/{name}"))
+    random = np.random.default_rng(5)
+    letters = np.array([*"etaoinshrdlu" * 4, *"éß日\U0001f600 '1-\n"])
+    words = ["".join(random.choice(letters, random.integers(1, 60))) for _ in range(5000)] + ["a" * n for n in (1, 40, 41, 350)]
+    assert vocabulary.count_merged(words) == [len(vocabulary.merged(bpe.spelled(w))) for w in words]
+    assert vocabulary.count_merged([]) == []
+
+
+def test_documents_are_counted_in_steps_of_bounded_size():
+    texts = ["a" * 150_000, "", "b" * 150_000, "c" * 900_000, "d"]
+    assert list(token_counts._steps(texts)) == [texts[:3], texts[3:4], texts[4:]]
+    assert list(token_counts._steps([])) == []
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))

document_tokens: merge the new words of many documents side by side

Symptom: document_tokens took 554 CPU seconds a GB, nearly all of them in Python.
Evidence: words that are no vocabulary strings were merged one by one in a Python loop; that took more than half of the time over 4,000 documents with 250,000 such words.
Fix: new words of several documents are collected and merged together in arrays, one merge of each word per round. Counts are the same. Steps hold a bounded number of letters, and fewer words are remembered, so that the memory of a task does not grow.
Effect: at 0.6 GB of input CPU 623 -> 560 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4649 -> 3614 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 105 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 258 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,6 +28,9 @@ REMEMBERED = 400_000
 #: Words of more letters are merged with a heap.
 LONG_WORD = 300
 
+#: Words of at most so many bytes are counted side by side, so many words at a time.
+SHORT_WORD, SIDE_BY_SIDE = 40, 1024
+
 
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
@@ -139,8 +142,11 @@ class Vocabulary:
 
     @cached_property
     def _merge_tables(self):
-        """By token id: rank of the merge that makes it and its left and right part; and all merges in order of their pair."""
-        size = max(self.ids.values()) + 1
+        """By token id: rank of the merge that makes it and its left and right part; and all merges in order of their pair.
+
+        The last id below ``size`` belongs to no token.
+        """
+        size = max(self.ids.values()) + 2
         rank, left, right = np.full(size, -1, np.int64), np.full(size, -1, np.int64), np.full(size, -1, np.int64)
         pairs = np.empty(len(self.ranks), np.int64)
         places = np.empty(len(self.ranks), np.int64)
@@ -175,6 +181,67 @@ class Vocabulary:
             x_until, x = np.where(x >= 0, rank[x], never), np.where(x >= 0, right[x], -1)
         return good
 
+    @cached_property
+    def _starting_ids(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids by byte, for all but a word's last byte and for the last one; and by merge rank the token it makes."""
+        none = self._merge_tables[0] - 1
+        inner, last = (np.array([self.ids.get(LETTERS[b] + end, none) for b in range(256)]) for end in ("", self.suffix))
+        made = np.full(max(self.ranks.values(), default=0) + 1, none)
+        for (a, b), place in self.ranks.items():
+            made[place] = self.ids[a + b]
+        return inner, last, made
+
+    def _pair_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of the merge of tokens ``a[i]`` and ``b[i]``, or the largest number where there is none."""
+        size, *_, pairs, places = self._merge_tables
+        never = np.iinfo(np.int64).max
+        if not len(pairs):
+            return np.full(a.shape, never)
+        wanted = a * size + b
+        at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+        return np.where(pairs[at] == wanted, places[at], never)
+
+    def count_merged(self, words: list[str]) -> list[int]:
+        """The number of tokens of each word, given as plain text that is not empty: the length of what ``merged`` returns."""
+        data = [w.encode("utf-8", "replace") for w in words]
+        out = np.array([len(d) for d in data], np.int64)
+        short = np.flatnonzero(out <= SHORT_WORD)
+        short = short[np.argsort(out[short], kind="stable")]
+        for i in np.flatnonzero(out > SHORT_WORD).tolist():
+            out[i] = len(self.merged(spelled(words[i])))
+        for at in range(0, len(short), SIDE_BY_SIDE):
+            rows = short[at : at + SIDE_BY_SIDE]
+            out[rows] -= self._merges([data[i] for i in rows.tolist()], out[rows])
+        return out.tolist()
+
+    def _merges(self, data: list[bytes], lengths: np.ndarray) -> np.ndarray:
+        """How many merges each word goes through; every round makes the next merge of all words that have one."""
+        inner, last, made = self._starting_ids
+        # One word per row, with at least one place without a token on each side.
+        place = np.arange(lengths.max() + 2)
+        ids = np.full((len(data), len(place)), self._merge_tables[0] - 1)
+        ids[(place > 0) & (place <= lengths[:, None])] = inner[np.frombuffer(b"".join(data), np.uint8)]
+        ids[np.arange(len(data)), lengths] = last[[d[-1] for d in data]]
+        ranks = self._pair_ranks(ids[:, :-1], ids[:, 1:])
+        merges, rows = np.zeros(len(data), np.int64), np.arange(len(data))
+        while True:
+            going = ranks.min(axis=1, initial=np.iinfo(np.int64).max) < np.iinfo(np.int64).max
+            rows, ids, ranks = rows[going], ids[going], ranks[going]
+            if not len(rows):
+                return merges
+            merges[rows] += 1
+            each, i = np.arange(len(rows)), ranks.argmin(axis=1)
+            ids[each, i] = made[ranks[each, i]]
+            # The right part of the merge leaves its row, so all rows become shorter by one place.
+            stays = np.ones(ids.shape, bool)
+            stays[each, i + 1] = False
+            ids = ids[stays].reshape(len(rows), -1)
+            stays = np.ones(ranks.shape, bool)
+            stays[each, i] = False
+            ranks = ranks[stays].reshape(len(rows), -1)
+            ranks[each, i - 1] = self._pair_ranks(ids[each, i - 1], ids[each, i])
+            ranks[each, i] = self._pair_ranks(ids[each, i], ids[each, i + 1])
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word, given as plain text without white space rules or normalisation."""
         letters = [spelled(w) for w in words]

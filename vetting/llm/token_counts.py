@@ -3,19 +3,21 @@
 Most words of a text are vocabulary strings that encode to themselves.  Which
 strings do is worked out once, before the job starts, by encoding the whole
 vocabulary; tasks then count such words by looking them up and merge only the
-rest.
+rest, those of many documents side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetting.llm.bpe import LETTERS, REMEMBERED, Vocabulary, read_definition, spelled
+from vetting.llm.bpe import LETTERS, Vocabulary, read_definition
 from vetting.llm.tables import id_number, id_text
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -34,19 +36,41 @@ def whole_tokens(vocabulary: Vocabulary) -> list[str]:
     return out
 
 
-class _Counts(dict):
-    """Number of tokens by word; a word that is looked up for the first time is merged then."""
+#: Documents are counted together until they have so many letters, which bounds the words held at once.
+LETTERS_PER_STEP = 200_000
+
+#: Words remembered by one task process; beyond this the memory starts afresh.
+REMEMBERED = 300_000
+
+
+def _steps(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists that end once they hold LETTERS_PER_STEP."""
+    step, letters = [], 0
+    for text in texts:
+        step.append(text)
+        letters += len(text)
+        if letters >= LETTERS_PER_STEP:
+            yield step
+            step, letters = [], 0
+    if step:
+        yield step
+
+
+class _Counter:
+    """Counts tokens of texts and remembers the number of tokens of each word."""
 
     def __init__(self, vocabulary: Vocabulary, singles: list[str]):
-        super().__init__(dict.fromkeys(singles, 1))
         self.vocabulary, self.singles = vocabulary, singles
+        self.known = dict.fromkeys(singles, 1)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.update(dict.fromkeys(self.singles, 1))
-        self[word] = count = len(self.vocabulary.merged(spelled(word)))
-        return count
+    def count(self, texts: list[str]) -> list[int]:
+        parts = [list(self.vocabulary.parts(text)) for text in texts]
+        words = [list(chain.from_iterable(WORD.findall(part) for part, added in cut if not added)) for cut in parts]
+        if len(self.known) > REMEMBERED:
+            self.known = dict.fromkeys(self.singles, 1)
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, self.vocabulary.count_merged(new)))
+        return [sum(map(self.known.__getitem__, own)) + sum(added for _, added in cut) for own, cut in zip(words, parts)]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
@@ -61,15 +85,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text, singles = shared.value
-        vocabulary = Vocabulary(text)
-        known = _Counts(vocabulary, singles)
-
-        def tokens(document: str) -> int:
-            return sum(1 if added else sum(map(known.__getitem__, WORD.findall(part)))
-                       for part, added in vocabulary.parts(document))
-
+        counter = _Counter(Vocabulary(text), singles)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": batch["text"].map(tokens).astype("int64")})
+            tokens = np.array([n for step in _steps(batch["text"]) for n in counter.count(step)], np.int64)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": tokens})
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counted = docs.select(id_text("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")).mapInPandas(
