@@ -177,6 +177,19 @@ def test_regressions_match_a_plain_percentile(spark, sf001):
     assert got == want and got
 
 
+def test_regressions_of_odd_captures_and_without_a_copy_of_each_capture_per_day(spark):
+    """Made-up captures: repeated ones, and some without a url, a time or a usable load time."""
+    rows = [("a", "u", "2026-01-01", 100.0), ("a", "u", "2026-01-01", 100.0), ("b", "u", "2026-01-08", 201.0), ("c", "u", "2026-01-16", 900.0),
+            ("d", None, "2026-01-01", 1.0), ("e", None, "2026-01-02", 9.0), ("f", "v", None, 1.0), ("g", "v", "2026-01-02", float("inf")),
+            ("h", "v", "2026-01-01", 100.0), ("i", "v", "2026-01-02", 200.0), ("j", "v", "2026-01-03", float("nan")), (None, "v", "2026-01-03", 401.0)]
+    loads = spark.createDataFrame(rows, "capture_id string, url string, day string, load double").selectExpr(
+        "capture_id", "url", "cast(day as timestamp) as captured_at", "named_struct('start_time', 0D, 'load_event_end', load) as navigation")
+    found = db.load_time_regressions(loads)
+    assert {(r.url, str(r.day)): tuple(r)[2:] for r in found.collect()} == {("u", "2026-01-08"): (1, 201.0, 1, 100.0), ("v", "2026-01-03"): (1, 401.0, 2, 200.0)}
+    multiplied = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate explode" in line]
+    assert multiplied and not any("load#" in line for line in multiplied)
+
+
 def test_export_writes_latest_capture_per_sheet_with_csv_quoting(spark, scratch):
     from datetime import datetime
 

@@ -100,35 +100,45 @@ def load_time_regressions(captures: DataFrame, factor: float = 2.0, days_before:
 
     A percentile is the smallest load time that at least ``share`` of the
     captures do not exceed.  It is exact without sorting a busy url in one
-    task: load times are counted in buckets about one percent wide, the counts
-    tell which bucket holds the percentile, and only its captures are ranked.
+    task: load times are counted in buckets about one percent wide, and the
+    counts tell which bucket holds the percentile.  Only where the two buckets
+    of a day can be ``factor`` apart are their captures looked up and ranked.
     Finished captures count once, on the UTC day they were made.
     """
     nav = F.col("navigation")
     load = nav["load_event_end"] - nav["start_time"]
-    finished = captures.filter((nav["load_event_end"] > 0) & (load > 0) & (load < float("inf")))
+    finished = captures.filter((nav["load_event_end"] > 0) & (load > 0) & (load < float("inf")) & F.col("url").isNotNull() & F.col("captured_at").isNotNull())
     loads = finished.select("capture_id", "url", utc_day(F.col("captured_at")).alias("made"), load.alias("load")).distinct()
-    # Each capture serves its own day (before = 0) and, as baseline, the days that follow.
-    served = F.explode(F.sequence(F.lit(0), F.lit(days_before)))
     bucket = F.floor(F.log2("load") * 64).alias("bucket")
     counts = loads.groupBy("url", "made", bucket).agg(F.count(F.lit(1)).alias("n"))
+    # Each count serves its own day (after = 0) and, as baseline, the days that follow.
     group = ["url", "day", "baseline"]
-
-    def serve(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("after", served).withColumn("day", F.date_add("made", F.col("after"))).withColumn("baseline", F.col("after") > 0)
-
-    per_bucket = serve(counts).groupBy(*group, "bucket").agg(F.sum("n").alias("n"))
+    served = (counts.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(days_before))))
+              .select("url", F.date_add("made", F.col("after")).alias("day"), (F.col("after") > 0).alias("baseline"), "bucket", "n"))
     upto = F.sum("n").over(Window.partitionBy(*group).orderBy("bucket"))
     total = F.sum("n").over(Window.partitionBy(*group))
-    wanted = (per_bucket.select(*group, "bucket", "n", upto.alias("upto"), total.alias("captures"))
-              .withColumn("rank", F.ceil(F.col("captures") * share) - (F.col("upto") - F.col("n")))
-              .filter((F.col("rank") >= 1) & (F.col("rank") <= F.col("n"))).select(*group, "bucket", "captures", "rank"))
+    summed = served.select(*group, "bucket", upto.alias("upto"), total.alias("captures")).withColumn("place", F.ceil(F.col("captures") * share))
+    reached = F.col("upto") >= F.col("place")
+    wanted = (summed.groupBy(*group, "captures", "place")
+              .agg(F.min(F.when(reached, F.col("bucket"))).alias("bucket"), F.max(F.when(~reached, F.col("upto"))).alias("below"))
+              .select(*group, "bucket", "captures", (F.col("place") - F.coalesce("below", F.lit(0))).alias("rank")))
+
+    own, before = ~F.col("baseline"), F.col("baseline")
+    both = Window.partitionBy("url", "day")
+    # Bounds of the two percentiles, one bucket wider than need be so that rounding loses nothing.
+    highest = F.pow(F.lit(2.0), (F.max(F.when(own, F.col("bucket"))).over(both) + 2) / 64)
+    lowest = F.pow(F.lit(2.0), (F.max(F.when(before, F.col("bucket"))).over(both) - 1) / 64)
+    likely = wanted.withColumn("highest", highest).withColumn("lowest", lowest).filter(F.col("highest") >= factor * F.col("lowest"))
+    after = F.explode(F.when(before, F.sequence(F.lit(min(1, days_before)), F.lit(days_before))).otherwise(F.array(F.lit(0))))
+    asked = likely.withColumn("after", after).select(*group, F.date_sub("day", F.col("after")).alias("made"), "bucket", "captures", "rank")
+
     place = F.row_number().over(Window.partitionBy(*group).orderBy("load"))
-    found = (serve(loads.select("url", "made", "load", bucket)).join(wanted, [*group, "bucket"])
+    found = (loads.select("url", "made", "load", bucket).join(asked, ["url", "made", "bucket"])
              .withColumn("place", place).filter(F.col("place") == F.col("rank")))
-    own = found.filter(~F.col("baseline")).select("url", "day", "captures", F.col("load").alias("p95_load_ms"))
-    before = found.filter("baseline").select("url", "day", F.col("captures").alias("baseline_captures"), F.col("load").alias("baseline_p95_ms"))
-    return own.join(before, ["url", "day"]).filter(F.col("p95_load_ms") > factor * F.col("baseline_p95_ms"))
+    return found.groupBy("url", "day").agg(
+        F.max(F.when(own, F.col("captures"))).alias("captures"), F.max(F.when(own, F.col("load"))).alias("p95_load_ms"),
+        F.max(F.when(before, F.col("captures"))).alias("baseline_captures"), F.max(F.when(before, F.col("load"))).alias("baseline_p95_ms"),
+    ).filter(F.col("p95_load_ms") > factor * F.col("baseline_p95_ms"))
 
 
 def extract_crosstabs(pages: DataFrame) -> DataFrame:
